@@ -93,19 +93,19 @@ def eligible_prices(snapshot: DataFrame, stores: DataFrame) -> DataFrame:
 def pair_totals(eligible: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per ``(*keys, store_code, itemcode)``: exact price sum and row count.
 
-    Rows with a NULL itemcode are not products and drop out here.
+    Rows with a NULL itemcode keep a pair of their own, so that the pair
+    totals still add up to the eligible row count; they are not products and
+    drop out of every product-level step.
     """
     group = [*keys, "store_code", "itemcode"]
-    return (
-        eligible.filter(F.col("itemcode").isNotNull())
-        .groupBy(*group)
-        .agg(F.sum("itemprice").alias("price_sum"), F.count("itemprice").alias("price_rows"))
+    return eligible.groupBy(*group).agg(
+        F.sum("itemprice").alias("price_sum"), F.count("itemprice").alias("price_rows")
     )
 
 
 def product_totals(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per product: distinct stores, price sum and row count over all its stores."""
-    return pairs.groupBy(*keys, "itemcode").agg(
+    return pairs.filter(F.col("itemcode").isNotNull()).groupBy(*keys, "itemcode").agg(
         F.count(F.lit(1)).alias("store_count"),
         F.sum("price_sum").alias("price_sum"),
         F.sum("price_rows").alias("price_rows"),

@@ -25,13 +25,17 @@ RECOMMENDED_CONF = {
 OUTPUT_ROOT_CONF = "pricescope.output.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pricescope") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "pricescope", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session for development and tests."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -42,14 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     a cluster session without it is an error, because a machine-local folder
     would not be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="pricescope-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

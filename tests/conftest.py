@@ -21,10 +21,10 @@ def scale_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="pricescope-tests")
+    session = local_session(
+        cores=8, shuffle_partitions=8, app="pricescope-tests", checkpoint_dir=tempfile.mkdtemp(prefix="pricescope-tests-")
+    )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pricescope-tests-"))
     yield session
     session.stop()
 
