@@ -263,6 +263,22 @@ class IndexParts:
         return attach_store_fields(self.scores, self.stores)
 
 
+def scores_from_pairs(
+    pairs: DataFrame, stores: DataFrame, catalog: DataFrame, more_than: int = POPULAR_MORE_THAN
+) -> DataFrame:
+    """The store score table from ``(store_code, itemcode, price_sum, price_rows)`` pair totals.
+
+    Pair totals may arrive as several partial rows per pair (one per batch of
+    a stream); they are summed first, which gives the same scores as the
+    rows themselves.
+    """
+    merged = pairs.groupBy("store_code", "itemcode").agg(
+        F.sum("price_sum").alias("price_sum"), F.sum("price_rows").alias("price_rows")
+    )
+    averages = market_averages(merged, catalog, more_than)
+    return attach_store_fields(store_scores(pair_gaps(merged, averages)), stores)
+
+
 def store_price_comparisons(
     prices: DataFrame,
     stores: DataFrame,

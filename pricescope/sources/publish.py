@@ -55,3 +55,31 @@ def read_latest(spark: SparkSession, root: str, name: str, reader=None) -> DataF
         raise FileNotFoundError(f"no committed run under {root}")
     path = f"{run_path(root, rid)}/{name}"
     return reader(path) if reader else spark.read.parquet(path)
+
+
+def write_attempt(df: DataFrame, root: str, key: str, attempt: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as attempt ``attempt`` of unit ``key`` (e.g. a stream batch), never over another."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{root.rstrip('/')}/unit={key}/attempt={attempt}")
+
+
+def commit_attempt(spark: SparkSession, root: str, key: str, attempt: str) -> None:
+    marker = spark.createDataFrame([(key, attempt)], "unit string, attempt string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_commits/unit={key}/attempt={attempt}")
+
+
+def read_committed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of the newest committed attempt of every unit under ``root``; uncommitted attempts are ignored."""
+    base = root.rstrip("/")
+    try:
+        commits = spark.read.schema("unit string, attempt string").json(f"{base}/_commits/*/*")
+    except Exception:
+        return spark.createDataFrame([], schema)
+    chosen = commits.groupBy("unit").agg(F.max("attempt").alias("attempt"))
+    if chosen.isEmpty():
+        return spark.createDataFrame([], schema)
+    with_keys = T.StructType([*schema.fields, T.StructField("unit", T.StringType()), T.StructField("attempt", T.StringType())])
+    data = spark.read.schema(with_keys).option("basePath", base).parquet(f"{base}/unit=*/attempt=*")
+    return data.join(chosen, ["unit", "attempt"], "left_semi").select(*[f.name for f in schema.fields])
