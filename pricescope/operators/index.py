@@ -241,13 +241,16 @@ class IndexParts:
         self.more_than = more_than
         self.stores = stores
         self.catalog = catalog
-        snapshot = snapshot_prices(prices, self.snapshot_date)
+        snapshot = snapshot_prices(prices, self.snapshot_date).filter(F.col("store_code").isNotNull())
         self.eligible = snapshot.join(
             eligible_stores(stores, excluded_chains, excluded_subchains).select("store_code"),
             "store_code",
             "left_semi",
         )
-        self.pairs = pair_totals(self.eligible)
+        # Both uses of the pair totals (averages, and gaps against them) read
+        # the same filtered rows, so the plan computes and shuffles the pairs
+        # once and reuses that exchange for the second use.
+        self.pairs = pair_totals(self.eligible.filter(F.col("itemcode").isNotNull()))
         self.totals = product_totals(self.pairs)
         self.popular = popular_products(self.totals, more_than)
         self.catalogued = catalogued(self.popular, catalog)

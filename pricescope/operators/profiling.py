@@ -103,7 +103,7 @@ def index_funnel(parts: IndexParts) -> DataFrame:
     Every count is an aggregate without grouping, so an empty stage yields 0.
     """
     stages = [
-        (1, "eligible_prices", parts.pairs.agg(F.coalesce(F.sum("price_rows"), F.lit(0)).alias("n"))),
+        (1, "eligible_prices", parts.eligible.agg(F.count(F.lit(1)).alias("n"))),
         (2, "popular", parts.popular.agg(F.count(F.lit(1)).alias("n"))),
         (3, "catalogued", parts.catalogued.agg(F.count(F.lit(1)).alias("n"))),
         (4, "averaged", parts.averages.agg(F.count("average_price").alias("n"))),

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins by
 # measured size (broadcast only below the threshold, skew splitting above it)
@@ -75,3 +75,16 @@ def run_id() -> str:
     """A sortable, unique name for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but stores columnar Parquet,
+    which is much cheaper to write and to read than checkpointed row
+    objects. Each call writes a new folder, so concurrent runs never collide.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{name}-{run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
