@@ -70,6 +70,12 @@ def _log_dropped(dropped: DataFrame) -> None:
         log.info("skipped store %s: %s", row["store_code"], row["reason"])
 
 
+def _stored_scores(spark: SparkSession, parts, folder: str) -> DataFrame:
+    """Write the run's score table once and read it back for every output built on it."""
+    parts.store_index().write.mode("errorifexists").parquet(f"{folder}/scores")
+    return spark.read.parquet(f"{folder}/scores")
+
+
 def scores_to_geojson(
     spark: SparkSession,
     tables_dir: str,
@@ -79,14 +85,15 @@ def scores_to_geojson(
 ) -> DataFrame:
     """Publish the store scores as one strict GeoJSON point collection.
 
-    The collection is written into a new run folder and committed only after
-    the write succeeded, so the previous file stays served until then. Each
-    dropped store is logged with its reason. Returns the feature rows.
+    The scores are stored once in a new run folder; the collection is written
+    from them and the run is committed only after the write succeeded, so the
+    previous file stays served until then. Each dropped store is logged with
+    its reason. Returns the feature rows, built from the stored scores.
     """
     parts = index_parts(spark, tables_dir, upload_date)
-    index = parts.store_index()
     root = f"{output_dir or output_root(spark, tables_dir)}/scores_geojson"
     rid, folder = publish.new_run(root)
+    index = _stored_scores(spark, parts, folder)
     features = store_features(index)
     write_store_geojson(features, f"{folder}/geojson", shards=1)
     publish.commit(spark, root, rid)
@@ -107,10 +114,10 @@ def sharded_store_geojson(
     A store's shard is a hash of its code, so no feature is written twice.
     """
     parts = index_parts(spark, tables_dir, upload_date)
-    features = store_features(parts.store_index())
-    with_shard = features.withColumn("shard", F.pmod(F.xxhash64("store_code"), F.lit(shards)).cast("int"))
     root = f"{output_dir or output_root(spark, tables_dir)}/sharded_geojson"
     rid, folder = publish.new_run(root)
+    features = store_features(_stored_scores(spark, parts, folder))
+    with_shard = features.withColumn("shard", F.pmod(F.xxhash64("store_code"), F.lit(shards)).cast("int"))
     rows = geojson.prepare_features(with_shard, PROPERTIES)
     geojson.write_collections(rows, f"{folder}/geojson", shards=shards, shard_col="shard")
     publish.commit(spark, root, rid)
@@ -155,6 +162,27 @@ def price_list_parts(spark: SparkSession, tables_dir: str, upload_date: date | s
     return parts, price_list
 
 
+def _stored_price_list(spark: SparkSession, tables_dir: str, parts, averages: DataFrame, folder: str) -> DataFrame:
+    """Write the run's price list once; headers and documents are both built from it."""
+    item_ops.store_price_list(
+        read_prices(spark, tables_dir),
+        read_stores(spark, tables_dir),
+        read_catalog(spark, tables_dir),
+        averages,
+        parts.snapshot_date,
+    ).write.mode("errorifexists").parquet(f"{folder}/price_list")
+    return spark.read.parquet(f"{folder}/price_list")
+
+
+def _write_documents(spark: SparkSession, tables_dir: str, price_list: DataFrame, folder: str) -> DataFrame:
+    item_ops.document_headers(price_list, read_stores(spark, tables_dir)).write.mode("errorifexists").parquet(
+        f"{folder}/document_headers"
+    )
+    headers = spark.read.parquet(f"{folder}/document_headers")
+    documents.write_documents(headers, price_list, f"{folder}/documents")
+    return headers
+
+
 def publish_store_documents(
     spark: SparkSession,
     tables_dir: str,
@@ -165,13 +193,14 @@ def publish_store_documents(
 
     Documents go to ``<output>/store_documents/snapshot_date=<D>/run=<id>/``;
     a rerun for the same date writes a new run and commits it, replacing
-    what readers see for that date.
+    what readers see for that date. The price list is stored once in the run
+    and both the headers and the documents are built from it.
     """
-    parts, price_list = price_list_parts(spark, tables_dir, upload_date)
-    headers = item_ops.document_headers(price_list, read_stores(spark, tables_dir))
+    parts = index_parts(spark, tables_dir, upload_date)
     root = f"{output_dir or output_root(spark, tables_dir)}/store_documents/snapshot_date={parts.snapshot_date}"
     rid, folder = publish.new_run(root)
-    documents.write_documents(headers, price_list, f"{folder}/documents")
+    price_list = _stored_price_list(spark, tables_dir, parts, parts.averages, folder)
+    headers = _write_documents(spark, tables_dir, price_list, folder)
     publish.commit(spark, root, rid)
     return headers
 
@@ -185,35 +214,29 @@ def publish_snapshot(
 ) -> DataFrame:
     """Refresh everything the site serves for one snapshot, all or nothing.
 
-    Scores (Parquet), the store map collection and the store documents are
-    written into one new run folder; the run is committed only after all
-    three succeeded, so a failure leaves the previous run served and a
-    rerun starts from scratch in a fresh folder. Returns one summary row.
+    Scores and market averages (Parquet), the store map collection and the
+    store documents are written into one new run folder; the run is
+    committed only after all of them succeeded, so a failure leaves the
+    previous run served and a rerun starts from scratch in a fresh folder.
+    Each intermediate is stored once and read by every output built on it.
+    Returns one summary row.
     """
     parts = index_parts(spark, tables_dir, upload_date, more_than)
     root = f"{output_dir or output_root(spark, tables_dir)}/site/snapshot_date={parts.snapshot_date}"
     rid, folder = publish.new_run(root)
 
-    parts.store_index().write.mode("errorifexists").parquet(f"{folder}/scores")
-    index = spark.read.parquet(f"{folder}/scores")
+    parts.averages.write.mode("errorifexists").parquet(f"{folder}/averages")
+    averages = spark.read.parquet(f"{folder}/averages")
+    index = _stored_scores(spark, parts, folder)
     features = store_features(index)
     write_store_geojson(features, f"{folder}/geojson")
-
-    price_list = item_ops.store_price_list(
-        read_prices(spark, tables_dir),
-        read_stores(spark, tables_dir),
-        read_catalog(spark, tables_dir),
-        parts.averages,
-        parts.snapshot_date,
-    )
-    headers = item_ops.document_headers(price_list, read_stores(spark, tables_dir))
-    headers.write.mode("errorifexists").parquet(f"{folder}/document_headers")
-    documents.write_documents(spark.read.parquet(f"{folder}/document_headers"), price_list, f"{folder}/documents")
+    price_list = _stored_price_list(spark, tables_dir, parts, averages, folder)
+    headers = _write_documents(spark, tables_dir, price_list, folder)
     publish.commit(spark, root, rid)
 
     scored = index.count()
     written = features.count()
-    docs = spark.read.parquet(f"{folder}/document_headers").count()
+    docs = headers.count()
     summary = [(parts.snapshot_date, scored, written, scored - written, docs)]
     return spark.createDataFrame(
         summary,
