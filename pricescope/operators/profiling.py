@@ -140,21 +140,25 @@ def snapshot_health_check(
     )
     low_gaps = pair_gaps(parts.pairs, low_averages)
     d = parts.snapshot_date
-    pieces = [
-        prices.filter(F.col("upload_date") == F.lit(d)).agg(F.count(F.lit(1)).alias("snapshot_rows")),
-        stores.agg(F.count(F.lit(1)).alias("store_rows")),
-        catalog.agg(F.count(F.lit(1)).alias("catalog_rows")),
-        parts.popular.agg(F.count(F.lit(1)).alias(f"popular_{parts.more_than}")),
-        low_popular.agg(F.count(F.lit(1)).alias(f"popular_{low_more_than}")),
-        low_gaps.agg(F.coalesce(F.sum("gap_rows"), F.lit(0)).cast("long").alias(f"gap_rows_{low_more_than}")),
-        parts.totals.agg(F.max("store_count").alias("max_stores")),
+    metrics = [
+        ("snapshot_rows", prices.filter(F.col("upload_date") == F.lit(d)).agg(F.count(F.lit(1)).alias("v"))),
+        ("store_rows", stores.agg(F.count(F.lit(1)).alias("v"))),
+        ("catalog_rows", catalog.agg(F.count(F.lit(1)).alias("v"))),
+        (f"popular_{parts.more_than}", parts.popular.agg(F.count(F.lit(1)).alias("v"))),
+        (f"popular_{low_more_than}", low_popular.agg(F.count(F.lit(1)).alias("v"))),
+        (f"gap_rows_{low_more_than}", low_gaps.agg(F.coalesce(F.sum("gap_rows"), F.lit(0)).alias("v"))),
+        ("max_stores", parts.totals.agg(F.max("store_count").alias("v"))),
     ]
-    # Each piece is a one-row aggregate; joining them on a constant key
-    # lines them up into a single row.
-    out = pieces[0].withColumn("_one", F.lit(1))
-    for piece in pieces[1:]:
-        out = out.join(piece.withColumn("_one", F.lit(1)), "_one")
-    return out.select(F.lit(d).alias("snapshot_date"), *[c for c in out.columns if c != "_one"])
+    # Each metric is a one-row aggregate; a union of (metric, value) rows and
+    # one conditional aggregate line them up into a single row.
+    values = None
+    for name, piece in metrics:
+        row = piece.select(F.lit(name).alias("metric"), F.col("v").cast("long").alias("v"))
+        values = row if values is None else values.unionByName(row)
+    return values.agg(
+        F.lit(d).alias("snapshot_date"),
+        *[F.max(F.when(F.col("metric") == name, F.col("v"))).alias(name) for name, _ in metrics],
+    )
 
 
 def sample_located_stores(index: DataFrame, n: int = 5) -> DataFrame:

@@ -71,10 +71,12 @@ def test_large_group_is_numbered_across_tasks(spark):
     df = spark.createDataFrame(rows, "store_code string, itemcode long, price double, price_diff_pct double, itemname string")
     from pricescope.operators.ranking import positions_within
 
-    got = positions_within(df, "store_code", [F.col("price"), F.col("itemcode")], partitions=16).collect()
+    got = positions_within(df, "store_code", [F.col("price"), F.col("itemcode")], partitions=16, max_group_rows=100).collect()
     big = sorted((r["position"], r["price"], r["itemcode"]) for r in got if r["store_code"] == "big")
     assert [p for p, _, _ in big] == list(range(1, 5001))
     assert [(pr, ic) for _, pr, ic in big] == sorted((float(i % 97), i) for i in range(5000))
+    small = sorted((r["position"], r["itemcode"]) for r in got if r["store_code"] == "small")
+    assert small == [(i + 1, i) for i in range(7)]
 
 
 def test_price_report_text_matches_python(spark, price_list):
