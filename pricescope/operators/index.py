@@ -99,7 +99,10 @@ def pair_totals(eligible: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     group = [*keys, "store_code", "itemcode"]
     return eligible.groupBy(*group).agg(
-        F.sum("itemprice").alias("price_sum"), F.count("itemprice").alias("price_rows")
+        F.sum("itemprice").alias("price_sum"),
+        F.count("itemprice").alias("price_rows"),
+        F.min("itemprice").alias("price_min"),
+        F.max("itemprice").alias("price_max"),
     )
 
 
@@ -109,6 +112,8 @@ def product_totals(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.count(F.lit(1)).alias("store_count"),
         F.sum("price_sum").alias("price_sum"),
         F.sum("price_rows").alias("price_rows"),
+        F.min("price_min").alias("price_min"),
+        F.max("price_max").alias("price_max"),
     )
 
 
@@ -276,12 +281,33 @@ def scores_from_pairs(
     rows themselves.
     """
     merged = pairs.groupBy("store_code", "itemcode").agg(
-        F.sum("price_sum").alias("price_sum"), F.sum("price_rows").alias("price_rows")
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("price_rows").alias("price_rows"),
+        F.min("price_min").alias("price_min"),
+        F.max("price_max").alias("price_max"),
     )
     averages = market_averages(merged, catalog, more_than)
     return attach_store_fields(store_scores(pair_gaps(merged, averages)), stores)
 
 
+def item_price_spread(parts: "IndexParts") -> DataFrame:
+    """Per popular catalogued product: stores, lowest, highest and mean price, and the spread.
+
+    ``spread_pct`` = (highest - lowest) / mean * 100: how much a shopper can
+    save on the product by choosing the store.
+    """
+    spread = catalogued(parts.popular, parts.catalog)
+    avg = average_price(F.col("price_sum"), F.col("price_rows"))
+    return spread.select(
+        "itemcode",
+        "store_count",
+        F.col("price_min").cast("double").alias("min_price"),
+        F.col("price_max").cast("double").alias("max_price"),
+        avg.alias("average_price"),
+        ((F.col("price_max").cast("double") - F.col("price_min").cast("double")) / avg * 100).alias("spread_pct"),
+    )
+
+
 def store_price_comparisons(
     prices: DataFrame,
     stores: DataFrame,

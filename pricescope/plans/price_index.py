@@ -154,3 +154,25 @@ def popular_item_averages_history(
     path = f"{output_dir or output_root(spark, tables_dir)}/popular_item_averages_history"
     write_by_date(table, path)
     return spark.read.parquet(path).select("upload_date", "itemcode", "average_price", "store_count")
+
+
+def item_price_spread(
+    spark: SparkSession,
+    tables_dir: str,
+    upload_date: date | str | None = None,
+    more_than: int = POPULAR_MORE_THAN,
+) -> DataFrame:
+    """How far the prices of each popular product spread across stores on the snapshot."""
+    return index.item_price_spread(index_parts(spark, tables_dir, upload_date, more_than))
+
+
+def chain_price_index_history(
+    spark: SparkSession, tables_dir: str, more_than: int = POPULAR_MORE_THAN
+) -> DataFrame:
+    """Per snapshot date and chain: scored stores and their unweighted mean score."""
+    history = index.store_index_by_date(
+        read_prices(spark, tables_dir), read_stores(spark, tables_dir), read_catalog(spark, tables_dir), more_than
+    )
+    return history.groupBy("upload_date", "chainname").agg(
+        F.count(F.lit(1)).alias("store_count"), F.avg("average_price_diff").alias("mean_diff")
+    )

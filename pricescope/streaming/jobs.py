@@ -29,6 +29,8 @@ PAIR_STATS = T.StructType(
         T.StructField("itemcode", T.LongType()),
         T.StructField("price_sum", T.DecimalType(32, 2)),
         T.StructField("price_rows", T.LongType()),
+        T.StructField("price_min", T.DecimalType(12, 2)),
+        T.StructField("price_max", T.DecimalType(12, 2)),
     ]
 )
 DATES_SEEN = T.StructType([T.StructField("upload_date", T.DateType())])
@@ -141,7 +143,13 @@ def store_index_updater(
         rows = batch.filter(F.col("upload_date").isNotNull())
         positive = rows.filter(F.col("itemprice") > 0).join(eligible, "store_code", "left_semi")
         pairs = pair_totals(positive, ["upload_date"]).select(
-            "upload_date", "store_code", "itemcode", F.col("price_sum").cast("decimal(32,2)").alias("price_sum"), "price_rows"
+            "upload_date",
+            "store_code",
+            "itemcode",
+            F.col("price_sum").cast("decimal(32,2)").alias("price_sum"),
+            "price_rows",
+            "price_min",
+            "price_max",
         )
         publish.write_attempt(pairs, f"{state_dir}/pairs", key, attempt, partition_by="upload_date")
         publish.write_attempt(rows.select("upload_date").distinct(), f"{state_dir}/dates", key, attempt)

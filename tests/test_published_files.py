@@ -208,3 +208,17 @@ def test_bad_documents_are_reported_not_fatal(spark):
     assert {r["doc_path"] for r in parsed.filter("NOT parse_ok").collect()} == {"b.json", "c.json"}
     rows = unnest_prices(parsed).collect()
     assert [(r["store_code"], r["position"]) for r in rows] == [("a", None)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_document_parse_failures_match_python(spark, scale):
+    tables = scale_dir(scale)
+    expected = []
+    for path, body in duck(tables).execute("SELECT doc_path, body FROM store_doc_files").fetchall():
+        try:
+            ok = isinstance(json.loads(body), dict)
+        except ValueError:
+            ok = False
+        if not ok:
+            expected.append((path,))
+    assert normalized(published_files.document_parse_failures(spark, tables).collect()) == normalized(expected)
