@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricescope.functions.bands import detail_band, store_band, store_color
 from pricescope.functions.formatting import fixed, rounded, signed_percent, trim_point_zero
 from pricescope.functions.geo import finite
+from pricescope.operators.ranking import positions_within
 
 DEFAULT_LOGO = "logos/default.png"
 # The map's default score cap: stores scoring above it, or unscored, are hidden.
@@ -107,8 +108,7 @@ def facet_values(scores: DataFrame, columns: tuple[str, ...] = ("chainname", "ci
     """Distinct non-empty values of each facet column, numbered in code point order."""
     long = scores.unpivot([], list(columns), "column_name", "value")
     distinct = long.filter(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
-    order = Window.partitionBy("column_name").orderBy("value")
-    return distinct.withColumn("position", F.row_number().over(order).cast("int"))
+    return positions_within(distinct, "column_name", [F.col("value")])
 
 
 def band_stores(scores: DataFrame) -> DataFrame:
