@@ -344,3 +344,18 @@ def averages_by_date(
     dated = prices.filter(F.col("upload_date").isNotNull() & (F.col("itemprice") > 0))
     pairs = pair_totals(eligible_prices(dated, stores), keys)
     return market_averages(pairs, catalog, more_than, keys)
+
+
+def catalogued_items(popular: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Popular products that the catalog lists (``catalogued`` under its table name)."""
+    return catalogued(popular, catalog)
+
+
+def item_average_prices(eligible: DataFrame, catalog: DataFrame, more_than: int = POPULAR_MORE_THAN) -> DataFrame:
+    """Market average of each popular, catalogued product straight from eligible rows."""
+    return market_averages(pair_totals(eligible.filter(F.col("itemcode").isNotNull())), catalog, more_than)
+
+
+def prices_with_market(eligible: DataFrame, averages: DataFrame) -> DataFrame:
+    """Each eligible row of a product that has a market average, with that average."""
+    return eligible.join(averages.select("itemcode", "average_price"), "itemcode", "inner")

@@ -174,3 +174,8 @@ def sample_located_stores(index: DataFrame, n: int = 5) -> DataFrame:
         "average_price_diff",
         "popular_item_count",
     )
+
+
+def pipeline_funnel(prices: DataFrame, stores: DataFrame, catalog: DataFrame, upload_date=None, more_than: int = 10) -> DataFrame:
+    """The index funnel straight from the three tables."""
+    return index_funnel(IndexParts(prices, stores, catalog, upload_date, more_than))

@@ -163,3 +163,29 @@ def test_load_is_idempotent_and_quarantines_missing_keys(spark, scratch):
     assert first["quarantined"] == missing.count()
     reasons = {r["reason"] for r in ingest.quarantined_uploads(spark, f"{scratch}/q").collect()}
     assert reasons <= {"missing_store", "missing_item", "missing_date"}
+
+
+def test_document_files_round_trip(spark, scratch):
+    from pricescope.operators import items as item_ops
+    from pricescope.plans.exports import price_list_parts
+    from pricescope.sources import documents
+    from pricescope.sources.tables import read_stores
+
+    tables = scale_dir("sf0.001")
+    _, price_list = price_list_parts(spark, tables)
+    headers = item_ops.store_documents(price_list, read_stores(spark, tables))
+    documents.write_store_documents(headers, price_list, f"{scratch}/docs")
+    back = documents.read_store_documents(spark, f"{scratch}/docs/store_code=*/part-*")
+    cols = ["store_code", "itemcode", "itemname", "manufacturer", "brand", "category", "price", "average_price", "price_diff_pct"]
+    assert normalized(back.select(*cols).collect()) == normalized(price_list.select(*cols).collect())
+    positions = back.groupBy("store_code").agg(F.max("position").alias("m"), F.count("*").alias("n")).collect()
+    assert all(r["m"] == r["n"] - 1 for r in positions)
+
+
+def test_point_features_round_trip(spark, scratch):
+    schema = "store_code string, latitude double, longitude double, score double, n long"
+    df = spark.createDataFrame([("a", 31.5, 34.75, 1.25, 3), ("b", 32.0, 35.0, None, None)], schema)
+    geojson.write_geojson(df, f"{scratch}/g")
+    props = spark.createDataFrame([], "store_code string, score double, n long").schema
+    back = geojson.read_geojson(spark, f"{scratch}/g", props)
+    assert sorted(map(tuple, back.collect())) == [(34.75, 31.5, "a", 1.25, 3), (35.0, 32.0, "b", None, None)]
