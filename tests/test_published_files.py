@@ -222,3 +222,21 @@ def test_document_parse_failures_match_python(spark, scale):
         if not ok:
             expected.append((path,))
     assert normalized(published_files.document_parse_failures(spark, tables).collect()) == normalized(expected)
+
+
+def test_csv_file_reader_agrees_with_record_parser(spark, scratch):
+    from pricescope.sources.csv import read_store_csv
+
+    tables = scale_dir("sf0.001")
+    rows = duck(tables).execute("SELECT line FROM store_csv_lines ORDER BY line_no").fetchall()
+    header = next(csv.reader([rows[0][0].lstrip("﻿")]))
+    with open(f"{scratch}/stores.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(r[0] for r in rows) + "\n")
+    from_file = read_store_csv(spark, f"{scratch}/stores.csv")
+    assert from_file.columns == header
+    parsed = published_files.read_store_csv(spark, tables).drop("line_no")
+
+    def blank_as_null(values):
+        return tuple(None if v == "" else v for v in values)
+
+    assert normalized(map(tuple, from_file.collect())) == normalized(blank_as_null(r) for r in parsed.collect())
