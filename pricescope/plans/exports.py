@@ -12,7 +12,7 @@ from pricescope.functions.cleaning import sanitize_for_json
 from pricescope.functions.geo import finite
 from pricescope.operators import items as item_ops
 from pricescope.operators import stores
-from pricescope.operators.index import POPULAR_MORE_THAN
+from pricescope.operators.index import POPULAR_MORE_THAN, attach_store_fields, market_averages, pair_gaps, store_scores
 from pricescope.plans.price_index import index_parts
 from pricescope.schemas import SCORE_COLUMNS, STORE_DIRECTORY
 from pricescope.session import output_root
@@ -240,9 +240,16 @@ def publish_snapshot(
     root = f"{output_dir or output_root(spark, tables_dir)}/site/snapshot_date={parts.snapshot_date}"
     rid, folder = publish.new_run(root)
 
-    parts.averages.write.mode("errorifexists").parquet(f"{folder}/averages")
+    # The snapshot is scanned once: its pair totals are stored, and the
+    # averages and the scores are both derived from the stored pairs.
+    parts.pairs.write.mode("errorifexists").parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    market_averages(pairs, parts.catalog, more_than).write.mode("errorifexists").parquet(f"{folder}/averages")
     averages = spark.read.parquet(f"{folder}/averages")
-    index = _stored_scores(spark, parts, folder)
+    attach_store_fields(store_scores(pair_gaps(pairs, averages)), parts.stores).write.mode("errorifexists").parquet(
+        f"{folder}/scores"
+    )
+    index = spark.read.parquet(f"{folder}/scores")
     features = store_features(index)
     write_store_geojson(features, f"{folder}/geojson")
     price_list = _stored_price_list(spark, tables_dir, parts, averages, folder)

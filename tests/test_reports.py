@@ -196,3 +196,34 @@ def test_cluster_means(spark):
     df = spark.createDataFrame(rows, "store_code string, latitude double, longitude double, average_price_diff double")
     got = {(r["store_count"], r["mean_diff"], r["band"]) for r in cluster_stores(df, zooms=[6]).collect()}
     assert got == {(3, -4.0, "light_green"), (1, 0.0, "yellow")}
+
+
+def test_score_change_between_two_dates(spark):
+    from pricescope.operators.index import store_index_by_date
+
+    # Made-up prices on two dates: store c is scored only on the later one.
+    import datetime as dt
+    from decimal import Decimal
+
+    from pricescope.schemas import PRICE_SNAPSHOTS, PRODUCT_CATALOG, STORE_DIRECTORY
+
+    d0, d1 = dt.date(2025, 12, 1), dt.date(2026, 1, 1)
+    ts = dt.datetime(2026, 1, 1)
+    rows = [("a", 1, "10", d0, ts), ("b", 1, "30", d0, ts), ("a", 1, "12", d1, ts), ("b", 1, "8", d1, ts), ("c", 1, "10", d1, ts)]
+    prices = spark.createDataFrame([(s, i, Decimal(p), d, t) for s, i, p, d, t in rows], PRICE_SNAPSHOTS)
+    dims = spark.createDataFrame([(c, c, "C", "s", 1, None, None, None, 1.0, 1.0) for c in "abc"], STORE_DIRECTORY)
+    catalog = spark.createDataFrame([(1, "x", None, None, None)], PRODUCT_CATALOG)
+    history = store_index_by_date(prices, dims, catalog, more_than=1)
+    got = {r["store_code"]: r for r in stores.score_change(history, d0, d1).collect()}
+    assert set(got) == {"a", "b"}
+    assert got["a"]["previous_diff"] == -50.0 and got["a"]["current_diff"] == 20.0 and got["a"]["change"] == 70.0
+    assert got["b"]["previous_count"] == 1 and got["b"]["current_count"] == 1
+
+
+def test_find_store_by_map_id(spark):
+    rows = [("s1", 0, 1.0), ("s2", None, 2.0), ("s3", 7, 3.0), ("s0", 7, 4.0)]
+    df = spark.createDataFrame(rows, "store_code string, storeid long, average_price_diff double")
+    assert [r["store_code"] for r in stores.find_store(df, "s1").collect()] == ["s1"]
+    assert [r["store_code"] for r in stores.find_store(df, "s2").collect()] == ["s2"]
+    assert [r["store_code"] for r in stores.find_store(df, "7").collect()] == ["s0"]
+    assert stores.find_store(df, "0").count() == 0
