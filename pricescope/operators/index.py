@@ -255,10 +255,13 @@ class IndexParts:
         # Both uses of the pair totals (averages, and gaps against them) read
         # the same filtered rows, so the plan computes and shuffles the pairs
         # once and reuses that exchange for the second use.
-        self.pairs = pair_totals(self.eligible.filter(F.col("itemcode").isNotNull()))
+        self._derive(pair_totals(self.eligible.filter(F.col("itemcode").isNotNull())))
+
+    def _derive(self, pairs: DataFrame) -> None:
+        self.pairs = pairs
         self.totals = product_totals(self.pairs)
-        self.popular = popular_products(self.totals, more_than)
-        self.catalogued = catalogued(self.popular, catalog)
+        self.popular = popular_products(self.totals, self.more_than)
+        self.catalogued = catalogued(self.popular, self.catalog)
         self.averages = self.catalogued.select(
             "itemcode",
             average_price(F.col("price_sum"), F.col("price_rows")).alias("average_price"),
@@ -267,6 +270,21 @@ class IndexParts:
         self.gaps = pair_gaps(self.pairs, self.averages)
         self.scores = store_scores(self.gaps)
 
+    def stored(self) -> "IndexParts":
+        """Store the pair totals once in the shared checkpoint folder and derive everything from them.
+
+        Jobs that report many counts over the intermediates use this, so the
+        snapshot is scanned and shuffled once however many counts follow.
+        The stored table also keeps the NULL-itemcode rows' pair, so the
+        eligible row count comes from it too.
+        """
+        from pricescope.session import materialize
+
+        every = materialize(pair_totals(self.eligible), "index-pairs")
+        self.eligible_rows = every.agg(F.coalesce(F.sum("price_rows"), F.lit(0)).alias("n"))
+        self._derive(every.filter(F.col("itemcode").isNotNull()))
+        return self
+
     def store_index(self) -> DataFrame:
         return attach_store_fields(self.scores, self.stores)
 

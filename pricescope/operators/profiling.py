@@ -102,8 +102,11 @@ def index_funnel(parts: IndexParts) -> DataFrame:
 
     Every count is an aggregate without grouping, so an empty stage yields 0.
     """
+    eligible_rows = getattr(parts, "eligible_rows", None)
+    if eligible_rows is None:
+        eligible_rows = parts.eligible.agg(F.count(F.lit(1)).alias("n"))
     stages = [
-        (1, "eligible_prices", parts.eligible.agg(F.count(F.lit(1)).alias("n"))),
+        (1, "eligible_prices", eligible_rows),
         (2, "popular", parts.popular.agg(F.count(F.lit(1)).alias("n"))),
         (3, "catalogued", parts.catalogued.agg(F.count(F.lit(1)).alias("n"))),
         (4, "averaged", parts.averages.agg(F.count("average_price").alias("n"))),

@@ -50,7 +50,7 @@ def approx_coverage_profile(
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the store and product tables and of the two derived tables."""
-    parts = index_parts(spark, tables_dir)
+    parts = index_parts(spark, tables_dir).stored()
     return profiling.table_counts(read_stores(spark, tables_dir), read_catalog(spark, tables_dir), parts)
 
 
@@ -61,12 +61,12 @@ def index_funnel(
     more_than: int = POPULAR_MORE_THAN,
 ) -> DataFrame:
     """Rows surviving each stage of the price index."""
-    return profiling.index_funnel(index_parts(spark, tables_dir, upload_date, more_than))
+    return profiling.index_funnel(index_parts(spark, tables_dir, upload_date, more_than).stored())
 
 
 def snapshot_health_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row diagnostic of the latest snapshot; raises ``NoSnapshotError`` when none exists."""
-    parts = index_parts(spark, tables_dir)
+    parts = index_parts(spark, tables_dir).stored()
     return profiling.snapshot_health_check(
         read_prices(spark, tables_dir), read_stores(spark, tables_dir), read_catalog(spark, tables_dir), parts
     )

@@ -121,3 +121,25 @@ def test_rerun_replaces_scores_of_the_date(spark, scratch):
     first = price_index.store_price_index(spark, tables, output_dir=scratch).count()
     second = price_index.store_price_index(spark, tables, output_dir=scratch).count()
     assert first == second > 0
+
+
+def test_empty_snapshot_funnel_is_all_zeros(spark):
+    from pricescope.operators import profiling
+    from pricescope.sources.tables import read_catalog, read_prices, read_stores
+
+    tables = scale_dir("sf0.001")
+    parts = index.IndexParts(read_prices(spark, tables), read_stores(spark, tables), read_catalog(spark, tables), "1999-01-01")
+    for p in (parts, parts.stored()):
+        rows = [(r["step"], r["row_count"]) for r in profiling.index_funnel(p).orderBy("step").collect()]
+        assert rows == [(i, 0) for i in range(1, 8)]
+    (profile,) = profiling.coverage_profile(parts).collect()
+    assert (profile["total_items"], profile["items_5_plus"], profile["items_3_plus"], profile["max_stores"]) == (0, 0, 0, None)
+
+
+def test_worked_example_funnel(spark, worked_example):
+    from pricescope.operators import profiling
+
+    prices, stores, catalog = worked_example
+    parts = index.IndexParts(prices, stores, catalog, D, more_than=1).stored()
+    got = {r["stage"]: r["row_count"] for r in profiling.index_funnel(parts).collect()}
+    assert (got["popular"], got["catalogued"], got["averaged"], got["gaps"], got["scored_stores"]) == (3, 2, 2, 5, 3)
