@@ -377,3 +377,38 @@ def item_average_prices(eligible: DataFrame, catalog: DataFrame, more_than: int
 def prices_with_market(eligible: DataFrame, averages: DataFrame) -> DataFrame:
     """Each eligible row of a product that has a market average, with that average."""
     return eligible.join(averages.select("itemcode", "average_price"), "itemcode", "inner")
+
+
+# Products in the comparison basket: the most widely sold popular products.
+BASKET_SIZE = 20
+
+
+def basket_cost_by_store(parts: "IndexParts", size: int = BASKET_SIZE) -> DataFrame:
+    """Cost of one fixed basket in every store that sells all of it.
+
+    The basket is the ``size`` popular, catalogued products sold by the most
+    stores (ties by the smaller barcode). A store's price of a product is the
+    mean of its eligible rows; ``basket_cost`` sums them, and
+    ``vs_cheapest_pct`` compares the cost with the cheapest full basket.
+    Only two values reach the driver: the basket's size and that cheapest cost.
+    """
+    basket = (
+        catalogued(parts.popular, parts.catalog)
+        .orderBy(F.col("store_count").desc(), F.col("itemcode").asc())
+        .limit(size)
+        .select("itemcode")
+    )
+    items = basket.count()
+    in_basket = parts.pairs.join(basket, "itemcode", "left_semi")
+    per_store = in_basket.groupBy("store_code").agg(
+        F.count(F.lit(1)).alias("basket_items"),
+        F.sum(F.col("price_sum").cast("double") / F.col("price_rows")).alias("basket_cost"),
+    )
+    full = per_store.filter((F.col("basket_items") == F.lit(items)) & (F.lit(items) > 0))
+    cheapest = full.agg(F.min("basket_cost")).first()[0]
+    return full.select(
+        "store_code",
+        "basket_items",
+        "basket_cost",
+        ((F.col("basket_cost") - F.lit(cheapest)) / F.lit(cheapest) * 100).alias("vs_cheapest_pct"),
+    )

@@ -176,3 +176,10 @@ def chain_price_index_history(
     return history.groupBy("upload_date", "chainname").agg(
         F.count(F.lit(1)).alias("store_count"), F.avg("average_price_diff").alias("mean_diff")
     )
+
+
+def basket_cost_by_store(
+    spark: SparkSession, tables_dir: str, size: int = index.BASKET_SIZE, upload_date: date | str | None = None
+) -> DataFrame:
+    """What the same basket of widely sold products costs in each store that sells all of it."""
+    return index.basket_cost_by_store(index_parts(spark, tables_dir, upload_date), size)
