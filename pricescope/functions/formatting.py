@@ -41,10 +41,19 @@ def _rounded_units(x: Column, decimals: int) -> Column:
 
 
 def _units_text(units: Column, decimals: int) -> Column:
-    whole = units.cast("decimal(38,0)")
+    """Text of ``units / 10^decimals`` for a whole, non-negative ``units``.
+
+    Whole part and zero-padded fraction come from long arithmetic, which is
+    much cheaper than decimal casts; only values beyond the long range take
+    the decimal path.
+    """
     if decimals == 0:
-        return whole.cast("string")
-    return (whole / F.lit(10**decimals)).cast(f"decimal(38,{decimals})").cast("string")
+        return units.cast("decimal(38,0)").cast("string")
+    whole = units.cast("long")
+    scale = F.lit(10**decimals)
+    fast = F.concat((whole / scale).cast("long").cast("string"), F.lit("."), F.lpad(F.pmod(whole, scale).cast("string"), decimals, "0"))
+    slow = (units.cast("decimal(38,0)") / F.lit(10**decimals)).cast(f"decimal(38,{decimals})").cast("string")
+    return F.when(units < F.lit(2.0**62), fast).otherwise(slow)
 
 
 def fixed(x: Column, decimals: int) -> Column:
