@@ -227,3 +227,15 @@ def test_find_store_by_map_id(spark):
     assert [r["store_code"] for r in stores.find_store(df, "s2").collect()] == ["s2"]
     assert [r["store_code"] for r in stores.find_store(df, "7").collect()] == ["s0"]
     assert stores.find_store(df, "0").count() == 0
+
+
+@pytest.mark.parametrize("by", ["name", "diff"])
+def test_split_numbering_of_large_stores_equals_window_numbering(spark, by):
+    tables = scale_dir("sf0.01")
+    price_list = price_lists.store_price_list(spark, tables)
+    cols = ["store_code", "position", "itemcode", "price"]
+    whole = items.sort_items(price_list, by).select(*cols).collect()
+    split = items.sort_items(price_list, by, max_group_rows=300).select(*cols).collect()
+    sizes = price_list.groupBy("store_code").count()
+    assert sizes.filter("count > 300").count() > 1
+    assert sorted(map(tuple, whole)) == sorted(map(tuple, split))
