@@ -77,3 +77,26 @@ def test_live_index_equals_batch_index(spark, scratch):
     got = jobs.read_store_index(spark, f"{out}/published")
     assert normalized(got.collect()) == normalized(expected.collect())
     assert got.count() == 12
+
+
+def test_replayed_or_interrupted_batches_count_once(spark, scratch):
+    from pricescope.session import run_id
+    from pricescope.sources import publish
+
+    stores, catalog = _dims(spark)
+    first, second, _ = _batches(spark)
+    state, published = f"{scratch}/state", f"{scratch}/published"
+    update = jobs.store_index_updater(stores, catalog, state, published, more_than=10)
+    update(first, 0)
+    update(first, 0)  # the same batch replayed after a restart
+    # An attempt of batch 1 that stopped before its commit marker was written.
+    publish.write_attempt(second.select("upload_date").distinct(), f"{state}/dates", f"{1:012d}", run_id())
+    update(second, 1)
+    expected = index.store_price_comparisons(first.unionByName(second), stores, catalog, more_than=10)
+    got = jobs.read_store_index(spark, published)
+    assert normalized(got.collect()) == normalized(expected.collect())
+    pairs = publish.read_committed(spark, f"{state}/pairs", jobs.PAIR_STATS)
+    rows = pairs.agg(F.sum("price_rows")).first()[0]
+    dated = first.unionByName(second).filter("upload_date IS NOT NULL AND itemprice > 0")
+    eligible = dated.join(stores.select("store_code"), "store_code", "left_semi")
+    assert rows == eligible.count() == 24 + 1
