@@ -269,5 +269,6 @@ def publish_snapshot(
 def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The marker layer of the store map: every exportable store the default filter shows."""
     index = index_parts(spark, tables_dir).store_index()
-    logos = stores.resolve_chains(read_stores(spark, tables_dir), read_chain_logos(spark, tables_dir))
+    scored = read_stores(spark, tables_dir).join(index.select("store_code"), "store_code", "left_semi")
+    logos = stores.resolve_chains(scored, read_chain_logos(spark, tables_dir))
     return stores.map_markers(store_features(index), stores.filter_stores(index), logos)

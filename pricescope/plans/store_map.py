@@ -119,8 +119,13 @@ def coordinate_rejects(spark: SparkSession, tables_dir: str, zero_is_missing: bo
 
 
 def store_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The detail view of each scored store: logo, score text and band."""
-    return stores.store_report(scores(spark, tables_dir), resolve_chains(spark, tables_dir))
+    """The detail view of each scored store: logo, score text and band.
+
+    Logos are resolved for the scored stores only.
+    """
+    index = scores(spark, tables_dir)
+    scored = read_stores(spark, tables_dir).join(index.select("store_code"), "store_code", "left_semi")
+    return stores.store_report(index, stores.resolve_chains(scored, read_chain_logos(spark, tables_dir)))
 
 
 def cluster_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
