@@ -3,6 +3,8 @@
 A passage is repeated when 50 consecutive words also occur in a document with a
 smaller doc_id.
 
+0. A document whose words all repeat an earlier document's loses them without
+   further search.
 1. Inside every 50 words one phrase of eight words is chosen by the smallest
    hash, the same one wherever the 50 words occur. Phrases found in two
    documents or more recur; every repeated passage holds one.
@@ -32,6 +34,9 @@ WINDOW_WORDS = 50
 PHRASE_WORDS = 8
 SHARD_BYTES = 4 << 20
 
+PHRASE, COPY, TEXT = 0, 1, 2  # What a row of a shard holds, in the order in which a task needs them.
+ALL = -1  # In place of a window's first word: every word is lost.
+
 def _plain(piece: Piece, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The words of a piece with one space after each, and the places of those spaces."""
     lengths = words.ends - words.starts + 1
@@ -62,6 +67,26 @@ def _chosen(hashes: np.ndarray, words: Words, window: int, phrase: int) -> tuple
     return at, smallest[at]
 
 
+def _fingerprints(window: int):
+    """A hash of all words of each text that is long enough to hold a window."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, prints = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.uint64)]
+            for piece in pieces(batch.column("text")):
+                words = find_words(piece, NOT_SPACE)
+                hashes = word_hashes(piece.data, words)
+                own = batch.column("doc_id").slice(piece.rows.start, len(piece.rows)).to_numpy()
+                long = np.flatnonzero(words.counts >= window)
+                spans = [hashes[words.first[i] : words.first[i + 1]] for i in long]
+                ids.append(own[long])
+                prints.append(np.array([(ngram_hashes(h, len(h))[0], ngram_hashes(~h, len(h))[0]) for h in spans], np.uint64).reshape(-1, 2))
+            prints = np.concatenate(prints).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(prints[:, 0]), pa.array(prints[:, 1])], ["doc_id", "print_a", "print_b"])
+
+    return run
+
+
 def _phrases(window: int, phrase: int):
     """Each phrase chosen in a text: its hash, and the text it stands for."""
 
@@ -112,23 +137,28 @@ def _windows(window: int, phrase: int):
     """From each shard's phrases, then its documents, the windows that may be repeated."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, automaton, filled = None, None, False
+        shard, automaton, copies, filled = None, None, [], False
         for batch in batches:
-            shards, is_text = batch.column("shard").to_numpy(), batch.column("is_text").to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero(np.r_[True, (shards[1:] != shards[:-1]) | (is_text[1:] != is_text[:-1]), True]) if len(shards) else []
+            shards, kinds = batch.column("shard").to_numpy(), batch.column("kind").to_numpy()
+            cuts = np.flatnonzero(np.r_[True, (shards[1:] != shards[:-1]) | (kinds[1:] != kinds[:-1]), True]) if len(shards) else []
             for begin, end in zip(cuts[:-1], cuts[1:]):
                 own = batch.slice(begin, end - begin)
                 if shard != shards[begin]:
-                    shard, automaton, filled = shards[begin], ahocorasick.Automaton(ahocorasick.STORE_LENGTH), False
-                if not is_text[begin]:
+                    shard, automaton, copies, filled = shards[begin], ahocorasick.Automaton(ahocorasick.STORE_LENGTH), [], False
+                if kinds[begin] == PHRASE:
                     for found in own.column("phrase").to_pylist():
                         automaton.add_word(" " + found.decode("latin-1") + " ")
                     continue
+                if kinds[begin] == COPY:
+                    copies.append(own.column("doc_id").to_numpy())
+                    continue
                 if not filled:
                     automaton.make_automaton()
                     filled = True
                 if not len(automaton):
                     continue
+                if copies:
+                    own = own.filter(pa.array(~np.isin(own.column("doc_id").to_numpy(), np.concatenate(copies))))
                 for piece in pieces(own.column("text")):
                     words = find_words(piece, NOT_SPACE)
                     at = _located(automaton, piece, words, window, phrase)
@@ -154,6 +184,10 @@ def _without(window: int):
                 for i, row in enumerate(piece.rows):
                     if lost[row].is_valid:
                         at = lost[row].values.to_numpy() + words.first[i]
+                        if lost[row].values[0].as_py() == ALL:
+                            steps[words.first[i]] += 1
+                            steps[words.first[i + 1]] -= 1
+                            continue
                         at = at[at + window <= words.first[i + 1]]
                         np.add.at(steps, at, 1)
                         np.add.at(steps, at + window, -1)
@@ -182,26 +216,35 @@ def without_repeated_passages(
     for each input row ``doc_id``, the remaining words as ``text`` with one
     space between them, ``n_words`` before and ``n_removed``. A null or empty
     text has no words. Passages that a document repeats within itself stay. Rows
-    that repeat a doc_id are one document with several texts. Rows without a
-    doc_id lose nothing and count for nothing.
+    that repeat a doc_id share what they lose. Rows without a doc_id lose
+    nothing and count for nothing.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = rows.where("doc_id is not null")
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-total // shard_bytes)))).cast("int").alias("shard")
 
-    found = materialize(named.mapInArrow(_phrases(window, phrase), "doc_id long, hash long, phrase binary"), "phrases")
+    prints = materialize(named.mapInArrow(_fingerprints(window), "doc_id long, print_a long, print_b long"), "text-prints")
+    first = prints.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    first = materialize(first.where("first < last"), "text-copies")
+    copies = prints.join(first, ["print_a", "print_b"]).where("doc_id > first").select("doc_id").distinct()
+    copies = materialize(copies, "copies")
+
+    found = named.mapInArrow(_phrases(window, phrase), "doc_id long, hash long, phrase binary")
+    found = materialize(found.join(copies, "doc_id", "left_anti"), "phrases")
     holders = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     recurring = materialize(holders.where("first < last").select("hash"), "phrases-recurring")
     needed = found.join(recurring, "hash", "left_semi").select(shard, "phrase").distinct()
 
-    stream = needed.withColumn("is_text", F.lit(False)).unionByName(named.select(shard, "doc_id", "text", F.lit(True).alias("is_text")), True)
-    stream = stream.repartition("shard").sortWithinPartitions("shard", "is_text")
+    # Copies are named to their shard ahead of its texts: a join would move all texts once more.
+    stream = needed.withColumn("kind", F.lit(PHRASE)).unionByName(copies.select(shard, "doc_id", F.lit(COPY).alias("kind")), True)
+    stream = stream.unionByName(named.select(shard, "doc_id", "text", F.lit(TEXT).alias("kind")), True)
+    stream = stream.repartition("shard").sortWithinPartitions("shard", "kind")
     windows = materialize(stream.mapInArrow(_windows(window, phrase), "doc_id long, window long, at int"), "passage-windows")
     keepers = windows.groupBy("window").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     keepers = materialize(keepers.where("keeper < last").select("window", "keeper"), "passage-keepers")
     lost = windows.join(keepers, "window").where("doc_id > keeper").groupBy("doc_id").agg(F.collect_set("at").alias("lost"))
-    lost = materialize(lost, "passages-lost")
+    lost = materialize(lost.unionByName(copies.select("doc_id", F.array(F.lit(ALL)).alias("lost"))), "passages-lost")
     return rows.join(lost, "doc_id", "left").select("doc_id", "text", "lost").mapInArrow(
         _without(window), "doc_id long, text string, n_words long, n_removed long"
     )
