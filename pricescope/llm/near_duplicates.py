@@ -14,9 +14,12 @@ functions give a signature of 128 values.
 3. Each member of a bucket is compared with the bucket's smallest document, so
    a crowded bucket costs one comparison for each member.
 4. Members that are still in different groups are compared by signature
-   inside the tasks, in cells of bounded size, and only pairs that look alike
-   leave a task.
-5. Every candidate pair is confirmed on the full shingle sets before it links.
+   inside the tasks, in cells of bounded size. Those that look alike form
+   clusters, and the documents of a cluster are compared on their full sets in
+   the same way. A cell returns the links that hold its documents together, not
+   all its pairs.
+
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -41,6 +44,9 @@ CELL_ROWS = 1024
 # Share of equal signature values under which a pair is not worth confirming:
 # four standard deviations below the threshold.
 ALIKE = 0.6
+# Bits of the filter that picks documents to read again: at most 16 MB whatever
+# the number of documents; a fuller filter lets more of them through.
+FILTER_BITS = 1 << 27
 
 _random = np.random.Generator(np.random.PCG64(5))
 _FACTORS = _random.integers(0, 2**32, FUNCTIONS, dtype=np.uint32) | np.uint32(1)
@@ -106,26 +112,47 @@ def _signed(shingle_words: int):
     return run
 
 
-def _with_sets(shingle_words: int):
+def _with_sets(shingle_words: int, shared):
+    """Shingle sets of the documents that pass the filter."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for batch in batches:
-            sets = [s.tobytes() for s in _shingle_sets(batch.column("text"), shingle_words)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            slots = batch.column("slot").to_numpy()
+            chosen = batch.filter(pa.array((bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1))
+            sets = [s.tobytes() for s in _shingle_sets(chosen.column("text"), shingle_words)]
+            yield pa.RecordBatch.from_arrays([chosen.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     return run
 
 
+def _sets_of(wanted: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Shingle sets of the documents in ``wanted(doc_id)``, without moving the other documents' texts."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    marks = wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    bits[marks["word"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    texts = docs.where("doc_id is not null").select("doc_id", "text", slot.alias("slot"))
+    sets = texts.mapInArrow(_with_sets(shingle_words, shared), "doc_id long, shingles binary")
+    return materialize(sets.join(wanted, "doc_id", "left_semi"), "near-sets")
+
+
+def _similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _similar(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, dtype=bool)
             for row, (a, b) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-                    continue
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep[row] = 100 * shared >= percent * (len(both) - shared)
+                keep[row] = _similar_sets(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -134,51 +161,71 @@ def _similar(percent: int):
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     pairs = materialize(pairs, "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-    sets = materialize(texts.mapInArrow(_with_sets(shingle_words), "doc_id long, shingles binary"), "near-sets")
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-wanted")
+    sets = _sets_of(wanted, docs, shingle_words)
     joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
     joined = joined.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
     links = joined.select("a", "b", "set_a", "set_b").mapInArrow(_similar(percent), "a long, b long")
     return materialize(links, "near-links")
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from different groups that share a cell of a bucket and have like signatures."""
-    for table, cuts in whole_groups(batches, ["band", "row_cell", "column_cell"]):
-        ids, groups = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        parts, crossing = table["part"].to_numpy(), (table["row_cell"].to_numpy() != table["column_cell"].to_numpy())
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), 2 * FUNCTIONS)
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for begin, end in zip(cuts[:-1], cuts[1:]):
-            for i in range(begin, end - 1):
-                others = np.flatnonzero(groups[i + 1 : end] != groups[i]) + i + 1
-                if crossing[i]:
-                    others = others[parts[others] != parts[i]]
-                others = others[(sketches[others] == sketches[i]).mean(axis=1) >= ALIKE]
-                left.append(np.minimum(ids[i], ids[others]))
-                right.append(np.maximum(ids[i], ids[others]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
-
-
-def _left_apart(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Candidate pairs among members of a bucket that the comparison with its smallest document left apart."""
-    placed = members.join(groups, members.doc_id == groups.node, "left").select(
-        "band", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")
-    )
+def _cells(rows: DataFrame, group: str, size: str) -> DataFrame:
+    """Spread each group over cells, so that every two of its rows meet in one and no cell is large."""
+    parts = F.ceil(F.col(size) / CELL_ROWS).cast("int")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    rows = rows.withColumns({"row_cell": F.least("part", "other"), "column_cell": F.greatest("part", "other")}).drop("other", size)
+    return rows.repartition(group, "row_cell", "column_cell").sortWithinPartitions(group, "row_cell", "column_cell")
+
+
+def _joined(group: str, percent: int | None):
+    """Links that join like documents of different components in a cell, as few as hold them together.
+
+    With ``percent`` and a column of shingle sets, documents are alike when
+    their sets are; without, when their signatures are.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, [group, "row_cell", "column_cell"]):
+            ids, parts = table["doc_id"].to_numpy(), table["part"].to_numpy()
+            known = table["component"].to_numpy()
+            # Likeness by signature must be known for every document, whatever its component holds together already.
+            labels = known.copy() if percent else ids.copy()
+            crossing = table["row_cell"].to_numpy() != table["column_cell"].to_numpy()
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), 2 * FUNCTIONS)
+            sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()] if percent else []
+            links = []
+            for begin, end in zip(cuts[:-1], cuts[1:]):
+                own = labels[begin:end]
+                for i in range(begin, end - 1):
+                    others = np.flatnonzero((labels[i + 1 : end] != labels[i]) & (known[i + 1 : end] != known[i])) + i + 1
+                    if crossing[i]:
+                        others = others[parts[others] != parts[i]]
+                    for j in others[(sketches[others] == sketches[i]).mean(axis=1) >= ALIKE]:
+                        if labels[j] != labels[i] and (not percent or _similar_sets(sets[i], sets[j], percent)):
+                            links.append((ids[i], ids[j]))
+                            own[own == labels[j]] = labels[i]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return run
+
+
+def _links_left(members: DataFrame, links: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links among members of a bucket that the comparison with its smallest document left apart."""
+    groups = components(links, "near-groups").select(F.col("node").alias("doc_id"), "component")
+    placed = members.join(groups, "doc_id", "left").select("band", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
     placed = materialize(placed, "near-placed")
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    parts = F.ceil(F.col("size") / CELL_ROWS).cast("int")
-    rows = (
-        placed.where("size > 2")
-        .join(open_bands.select("band"), "band", "left_semi")
-        .join(sketches, "doc_id")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("band", F.least("part", "other").alias("row_cell"), F.greatest("part", "other").alias("column_cell"), "part", "doc_id", "component", "sketch")
-    )
-    cell = ["band", "row_cell", "column_cell"]
-    return rows.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(_alike, "a long, b long").distinct()
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_rows = placed.where("size > 2").join(split.select("band"), "band", "left_semi").join(sketches, "doc_id")
+    alike = _cells(open_rows, "band", "size").mapInArrow(_joined("band", None), "a long, b long")
+
+    clusters = materialize(components(alike, "near-clusters").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "near-clusters")
+    sizes = materialize(clusters.groupBy("cluster").agg(F.count("*").alias("size")), "near-cluster-sizes")
+    sets = _sets_of(clusters.select("doc_id"), docs, shingle_words)
+    rows = clusters.join(sizes, "cluster").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rows = rows.join(sketches, "doc_id").join(sets, "doc_id")
+    return materialize(_cells(rows, "cluster", "size").mapInArrow(_joined("cluster", percent), "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -207,8 +254,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     members = materialize(banded.join(materialize(buckets, "near-buckets"), "band"), "near-members")
     stars = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _confirmed(stars, docs, shingle_words, similar_percent)
-    apart = _left_apart(members, components(links, "near-groups"), firsts.select("doc_id", "sketch"))
-    links = links.unionByName(_confirmed(apart, docs, shingle_words, similar_percent))
+    links = links.unionByName(_links_left(members, links, firsts.select("doc_id", "sketch"), docs, shingle_words, similar_percent))
     same = copies.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     groups = components(links.unionByName(same), "near-groups")
 
