@@ -30,13 +30,14 @@ def available_jobs() -> dict:
     return jobs
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def _value(text: str, annotation: str):
+    """A parameter's text as the job declares it; text that may stand for text stays text."""
+    kinds = {kind.strip() for kind in str(annotation).split("|")}
+    if "str" in kinds:
+        return text
+    if "bool" in kinds:
+        return text.lower() in ("true", "1", "yes")
+    return int(text) if "int" in kinds else float(text) if "float" in kinds else text
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -48,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     parser.add_argument("--show", action="store_true", help="print the result instead of writing it")
     args = parser.parse_args(argv)
+    if not args.output and not args.show:
+        parser.error("give --output, or --show to print the first rows")
 
     from pyspark.sql import SparkSession
 
@@ -58,12 +61,18 @@ def main(argv: list[str] | None = None) -> None:
 
     fn = jobs[args.job]
     kwargs = dict(p.split("=", 1) for p in args.param)
-    kwargs = {k: _value(v) for k, v in kwargs.items()}
-    if "output_dir" in inspect.signature(fn).parameters and args.output:
+    declared = inspect.signature(fn).parameters
+    unknown = sorted(set(kwargs) - set(declared))
+    if unknown:
+        parser.error(f"{args.job} has no parameter {', '.join(unknown)}")
+    kwargs = {k: _value(v, declared[k].annotation) for k, v in kwargs.items()}
+    if "output_dir" in declared and args.output:
         kwargs["output_dir"] = args.output
     result = fn(spark, args.tables_dir, **kwargs)
-    if args.show or not args.output:
+    if args.show:
+        result = result.cache()
         result.show(50, truncate=False)
+        print(f"{result.count()} rows in total")
     else:
         result.write.mode("errorifexists").parquet(f"{args.output.rstrip('/')}/{args.job}/result")
 

@@ -12,11 +12,11 @@ from pricescope.functions.geo import finite
 NULL_PLACEHOLDERS = ("", "NULL", "NAN")
 
 # A decimal number with a dot: optional sign, digits with exactly one dot, optional exponent.
-DOTTED_NUMBER = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOTTED_NUMBER = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Whole numbers: ASCII digits after at most one minus sign.
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 # Any decimal number, dot optional, or one of the words for NaN and infinity.
-ANY_NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+ANY_NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\z"
 
 
 def null_placeholder(c: Column) -> Column:

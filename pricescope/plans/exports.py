@@ -65,23 +65,15 @@ def write_store_geojson(features: DataFrame, path: str, shards: int = 1) -> None
     geojson.write_collections(rows, path, shards=shards)
 
 
-# At most this many skipped rows are also logged one by one; all of them are
-# always in the run's ``rejects`` table.
-LOGGED_REJECTS = 1000
-
-
 def report_rejects(rejects: DataFrame, folder: str, key: str, what: str) -> None:
     """Write skipped rows with their reasons to ``<folder>/rejects`` and log them.
 
-    The table holds every skipped row; the log names the first
-    ``LOGGED_REJECTS`` of them and the total, so the driver never gathers an
-    unbounded list.
+    The table is the complete list, ordered by ``key``; the job's own log
+    gives the total and where the list is.
     """
-    rejects.write.mode("errorifexists").parquet(f"{folder}/rejects")
+    rejects.orderBy(key).write.mode("errorifexists").parquet(f"{folder}/rejects")
     stored = rejects.sparkSession.read.parquet(f"{folder}/rejects")
     total = stored.count()
-    for row in stored.orderBy(key).limit(LOGGED_REJECTS).collect():
-        log.info("skipped %s %s: %s", what, row[key], row["reason"])
     log.info("skipped %d %s rows in total; all are listed in %s/rejects", total, what, folder)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricescope.operators.quality import split_uploads
 from pricescope.plans.price_index import write_by_date
@@ -16,6 +17,7 @@ from pricescope.sources.tables import check_schema, table_path
 log = logging.getLogger(__name__)
 
 CURATED_COLUMNS = [f.name for f in PRICE_SNAPSHOTS.fields]
+QUARANTINED = T.StructType([*PRICE_SNAPSHOTS.fields, T.StructField("reason", T.StringType())])
 
 
 def load_uploads(spark: SparkSession, source: str, curated_path: str, quarantine_path: str) -> dict[str, int]:
@@ -23,20 +25,22 @@ def load_uploads(spark: SparkSession, source: str, curated_path: str, quarantine
 
     The stored schema must equal the declared one. Rows with a complete
     ``(store_code, itemcode, upload_date)`` key go to the curated table as
-    uploaded; the others go to the quarantine table with their reason. Both
-    are partitioned by ``upload_date`` and written with dynamic partition
-    overwrite, so a rerun or a resumed run replaces the dates it loads
-    instead of adding them twice. Returns the counts of rows read, kept and
-    quarantined, taken from what was written.
+    uploaded, partitioned by ``upload_date``, and replace what the table held
+    for their dates. The others go to the quarantine table with their reason,
+    in a folder for this source. A rerun or a corrected upload therefore
+    replaces the source's earlier rows instead of adding to them. Returns the
+    counts of rows read, kept and quarantined by this load, taken from what
+    was written.
     """
     check_schema(spark.read.parquet(source).schema, PRICE_SNAPSHOTS, source)
     raw = spark.read.schema(PRICE_SNAPSHOTS).parquet(source)
     kept, rejected = split_uploads(raw)
     write_by_date(kept.select(*CURATED_COLUMNS), curated_path)
-    write_by_date(rejected.select(*CURATED_COLUMNS, "reason"), quarantine_path)
+    upload = f"{quarantine_path}/upload={hashlib.sha1(source.encode('utf-8')).hexdigest()}"
+    rejected.select(*CURATED_COLUMNS, "reason").write.mode("overwrite").parquet(upload)
     counts = {
-        "kept": spark.read.schema(PRICE_SNAPSHOTS).parquet(curated_path).count(),
-        "quarantined": spark.read.parquet(quarantine_path).count(),
+        "kept": loaded_rows(spark, source, curated_path).count(),
+        "quarantined": spark.read.schema(QUARANTINED).parquet(upload).count(),
     }
     counts["read"] = counts["kept"] + counts["quarantined"]
     log.info(
@@ -46,14 +50,22 @@ def load_uploads(spark: SparkSession, source: str, curated_path: str, quarantine
     return counts
 
 
+def loaded_rows(spark: SparkSession, source: str, curated_path: str) -> DataFrame:
+    """The curated rows of the dates that ``source`` holds."""
+    kept, _ = split_uploads(spark.read.schema(PRICE_SNAPSHOTS).parquet(source))
+    curated = spark.read.schema(PRICE_SNAPSHOTS).parquet(curated_path)
+    return curated.join(kept.select("upload_date").distinct(), "upload_date", "left_semi").select(*CURATED_COLUMNS)
+
+
 def load_price_snapshots(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the raw price table and return the curated rows as written."""
     root = output_dir or output_root(spark, tables_dir)
     curated = f"{root}/curated/price_snapshots"
-    load_uploads(spark, table_path(tables_dir, "price_snapshots"), curated, f"{root}/quarantine/price_snapshots")
-    return spark.read.schema(PRICE_SNAPSHOTS).parquet(curated).select(*CURATED_COLUMNS)
+    source = table_path(tables_dir, "price_snapshots")
+    load_uploads(spark, source, curated, f"{root}/quarantine/price_snapshots")
+    return loaded_rows(spark, source, curated)
 
 
 def quarantined_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Read a quarantine table back, reason included."""
-    return spark.read.parquet(path).select(*CURATED_COLUMNS, F.col("reason"))
+    return spark.read.schema(QUARANTINED).parquet(path)

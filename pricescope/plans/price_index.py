@@ -39,20 +39,29 @@ def scores(
     return index_parts(spark, tables_dir, upload_date, more_than).store_index()
 
 
-def write_by_date(df: DataFrame, path: str, date_column: str = "upload_date") -> None:
+def write_by_date(df: DataFrame, path: str, date_column: str = "upload_date", whole_table: bool = False) -> None:
     """Write a table partitioned by snapshot date, replacing only the dates present.
 
     Dynamic partition overwrite makes a rerun for the same date replace that
-    date's files instead of appending a second copy.
+    date's files instead of appending a second copy. With ``whole_table``
+    dates that ``df`` no longer has are removed as well. Rows are brought
+    together by date first, so that a date gets few files.
     """
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        df.hint("rebalance", date_column).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
         .partitionBy(date_column)
         .parquet(path)
     )
 
 
+def _replace_snapshot(table: DataFrame, path: str, snapshot_date: date) -> DataFrame:
+    """Replace one snapshot's rows under ``path``, even by none, and read them back."""
+    folder = f"{path}/snapshot_date={snapshot_date}"
+    table.write.mode("overwrite").parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def store_price_index(
     spark: SparkSession,
     tables_dir: str,
@@ -68,11 +77,8 @@ def store_price_index(
     Raises ``NoSnapshotError`` when the price table has no dated row.
     """
     parts = index_parts(spark, tables_dir, upload_date, more_than)
-    table = parts.store_index().withColumn("snapshot_date", F.lit(parts.snapshot_date))
     path = f"{output_dir or output_root(spark, tables_dir)}/store_price_index"
-    write_by_date(table, path, "snapshot_date")
-    written = spark.read.parquet(path).filter(F.col("snapshot_date") == F.lit(parts.snapshot_date))
-    return written.select(*[c for c in table.columns if c != "snapshot_date"])
+    return _replace_snapshot(parts.store_index(), path, parts.snapshot_date)
 
 
 def popular_item_averages(
@@ -88,11 +94,9 @@ def popular_item_averages(
     partitioned by ``snapshot_date``.
     """
     parts = index_parts(spark, tables_dir, upload_date, more_than)
-    table = parts.averages.withColumn("snapshot_date", F.lit(parts.snapshot_date))
     path = f"{output_dir or output_root(spark, tables_dir)}/popular_item_averages"
-    write_by_date(table, path, "snapshot_date")
-    written = spark.read.parquet(path).filter(F.col("snapshot_date") == F.lit(parts.snapshot_date))
-    return written.select("itemcode", "average_price", "store_count")
+    averages = parts.averages.select("itemcode", "average_price", "store_count")
+    return _replace_snapshot(averages, path, parts.snapshot_date)
 
 
 def price_gaps(
@@ -135,8 +139,8 @@ def store_price_index_history(
         read_prices(spark, tables_dir), read_stores(spark, tables_dir), read_catalog(spark, tables_dir), more_than
     ).select("upload_date", "store_code", "chainname", "average_price_diff", "popular_item_count")
     path = f"{output_dir or output_root(spark, tables_dir)}/store_price_index_history"
-    write_by_date(table, path)
-    return spark.read.parquet(path).select(
+    write_by_date(table, path, whole_table=True)
+    return spark.read.schema(table.schema).parquet(path).select(
         "upload_date", "store_code", "chainname", "average_price_diff", "popular_item_count"
     )
 
@@ -152,8 +156,8 @@ def popular_item_averages_history(
         read_prices(spark, tables_dir), read_stores(spark, tables_dir), read_catalog(spark, tables_dir), more_than
     )
     path = f"{output_dir or output_root(spark, tables_dir)}/popular_item_averages_history"
-    write_by_date(table, path)
-    return spark.read.parquet(path).select("upload_date", "itemcode", "average_price", "store_count")
+    write_by_date(table, path, whole_table=True)
+    return spark.read.schema(table.schema).parquet(path).select("upload_date", "itemcode", "average_price", "store_count")
 
 
 def item_price_spread(

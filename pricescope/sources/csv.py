@@ -13,21 +13,21 @@ import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One cell: a quoted cell (doubled quotes inside) or a run of non-commas,
-# each preceded by the start of the record or a comma.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One cell after its comma: a quoted cell (doubled quotes inside) or a run of
+# non-commas. Possessive repeats keep very long quoted cells off the stack.
+CELL_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 BYTE_ORDER_MARK = "﻿"
 
 
 def split_cells(record: Column) -> Column:
     """The record's cells as an array of raw cell texts, quotes still on."""
-    return F.regexp_extract_all(record, F.lit(CELL_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
 
 
 def unquote(cell: Column) -> Column:
     """Strip a quoted cell's outer quotes and undouble its inner ones; other cells unchanged."""
     quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-    inner = F.regexp_replace(F.regexp_replace(cell, r'^"|"$', ""), '""', '"')
+    inner = F.regexp_replace(cell.substr(F.lit(2), F.length(cell) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(cell)
 
 

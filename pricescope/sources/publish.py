@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,11 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+def _missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been published yet, and not for another reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_run(root: str) -> tuple[str, str]:
     """A new run id and its folder under ``root``."""
     rid = run_id()
@@ -38,7 +44,9 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     """The newest committed run under ``root``, or None when none is committed."""
     try:
         runs = spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*")
-    except Exception:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return None
     row = runs.agg(F.max("run").alias("run")).first()
     return None if row is None else row["run"]
@@ -75,7 +83,9 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType) -> Data
     base = root.rstrip("/")
     try:
         commits = spark.read.schema("unit string, attempt string").json(f"{base}/_commits/*/*")
-    except Exception:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return spark.createDataFrame([], schema)
     chosen = commits.groupBy("unit").agg(F.max("attempt").alias("attempt"))
     if chosen.isEmpty():
