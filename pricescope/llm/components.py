@@ -53,4 +53,5 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
         if after == before:
             break
         before = after
-    return edges.select("node", F.col("other").alias("component"))
+    found = edges.select("node", F.col("other").alias("component"))
+    return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
