@@ -4,8 +4,9 @@ Each text is measured once. Hard rules reject a document by itself. Softer
 rules only count against its host: failures are added up for each host and
 their rate is drawn toward the rate of all hosts by a beta prior fitted to the
 hosts, so that a host with three documents is not judged like one with three
-million. On a host whose rate stays too high, documents that fail a soft rule
-are rejected too. Documents that pass every rule are kept whatever their host.
+million. The soft rules then reject documents too, but a host that fails less
+often than the prior expects gets slack: its soft limits are wider by as much.
+Documents that pass every rule are kept whatever their host.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ MAX_REPEAT_PERCENT = 30
 MAX_SYMBOL_PERCENT = 20
 MAX_DUPLICATE_LINES = 3
 WORD_CHARS = (2, 12)
-# A host is distrusted when more than this share of its documents is expected to fail.
-MAX_HOST_FAILURES = 0.5
 
 _LINE = byte_table([0x0A])
 _SYMBOL = ~byte_table(b"#*$%&|<>")
@@ -82,21 +81,25 @@ def hard_failure() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def soft_failure() -> Column:
-    """Many symbols, repeated lines, or words of an unusual length."""
+def soft_failure(slack: Column | None = None) -> Column:
+    """Many symbols, repeated lines, or words of an unusual length; ``slack`` widens each limit by a factor."""
+    slack = F.lit(1) if slack is None else slack
     words = F.greatest("n_words", F.lit(1))
+    shortest, longest = WORD_CHARS
     return (
-        (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * words)
-        | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES)
-        | ~(F.col("word_chars") / words).between(*WORD_CHARS)
+        (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * words * slack)
+        | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * slack)
+        | ~(F.col("word_chars") / words).between(shortest / slack, longest * slack)
     )
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Documents, failures and expected failure rate for each host of ``measured(host, failed)``.
+    """Documents, failures, expected failure rate and slack for each host of ``measured(host, failed)``.
 
     The prior is a beta distribution with the mean and the variance of the
-    rates over all hosts (method of moments, less what chance alone adds).
+    rates over all hosts (method of moments, less what chance alone adds). The
+    slack says how many times less often than the prior's mean a host fails; it
+    is 1 for hosts that fail as often or more.
     """
     hosts = materialize(
         measured.groupBy("host").agg(F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed")), "host-counts"
@@ -108,10 +111,10 @@ def host_rates(measured: DataFrame) -> DataFrame:
     between = max(((spread or 0.0) - mean * (1 - mean) * chance) / (1 - chance), 1e-6)
     weight = max(mean * (1 - mean) / between - 1, 1.0)
     expected = (F.col("n_failed") + weight * mean) / (F.col("n_docs") + weight)
-    return hosts.withColumn("failure_rate", expected)
+    return hosts.withColumns({"failure_rate": expected, "slack": F.greatest(F.lit(1.0), mean / expected)})
 
 
-def quality_verdicts(docs: DataFrame, host: str = "source", max_host_failures: float = MAX_HOST_FAILURES) -> DataFrame:
+def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     """Judge each row of ``docs(doc_id, text, <host>)``; other columns are ignored.
 
     Returns for each input row ``doc_id``, ``host``, the measures ``n_words``,
@@ -125,8 +128,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_host_failures: f
     measured = materialize(rows.mapInArrow(_measured, schema), "quality-measures")
     measured = measured.withColumns({"base_failed": hard_failure(), "soft_failed": soft_failure()})
     rates = host_rates(measured.select("host", (F.col("base_failed") | F.col("soft_failed")).alias("failed")))
-    rates = rates.select(F.col("host").alias("rated"), F.col("failure_rate").alias("host_failure_rate"))
+    rates = rates.select(F.col("host").alias("rated"), F.col("failure_rate").alias("host_failure_rate"), "slack")
     judged = measured.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left")
-    distrusted = F.col("host_failure_rate") > max_host_failures
-    kept = ~F.col("base_failed") & ~(distrusted & F.col("soft_failed"))
+    kept = ~F.col("base_failed") & ~soft_failure(F.col("slack"))
     return judged.select("doc_id", "host", *MEASURES, "base_failed", "host_failure_rate", kept.alias("kept"))

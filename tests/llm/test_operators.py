@@ -128,6 +128,15 @@ def test_quality_uses_the_host(spark):
     assert (got[200], got[201], got[202], got[203]) == (True, True, False, False)
 
 
+def test_quality_rejects_soft_failures_at_ordinary_rates(spark):
+    good = " ".join(f"word{i}" for i in range(40))
+    noisy, slightly_noisy = good.replace("word", "wo#rd"), good.replace("word1", "wor#d1")
+    rows = [(1000 * host + i, noisy if i < 15 else good, f"usual{host}") for host in range(8) for i in range(100)]
+    rows += [(9000 + i, slightly_noisy if i < 1 else good, "clean") for i in range(400)] + [(9999, slightly_noisy, "usual0")]
+    got = {r.doc_id: r.kept for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {key for key, kept in got.items() if not kept} == {key for key, text, _ in rows if text == noisy} | {9999}
+
+
 def test_languages(spark):
     rng = random.Random(1)
     parts = {"xx": ["ka", "lo", "mi", "tu"], "yy": ["schö", "rün", "pfa", "eß"]}
