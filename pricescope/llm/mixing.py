@@ -6,6 +6,8 @@ bisected until the mixture reaches a target entropy, or until the smallest
 source would be repeated more often than allowed. The weights are then realised
 block by block: every block holds a random part of every source, and takes
 documents in a random order until the source's budget for the block is used up.
+The document at which the budget ends is repeated with the probability that
+keeps the weights right, however few documents of a source a block holds.
 No document is left out: the largest source appears once, smaller ones are
 repeated.
 """
@@ -17,7 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricescope.session import materialize
+from pricescope.session import ROW_KEY, materialize, with_row_keys
 
 MAX_REPEATS = 2.0
 BLOCK_TOKENS = 4_000_000
@@ -90,7 +92,7 @@ def mixed_sources(
     """
     columns = [c for c in docs.columns if c not in ("tokens", "repeat", "block")]
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    counted = docs.select(*columns, tokens.alias("tokens"), F.col(source).alias("mixed_source"))
+    counted = with_row_keys(docs.select(*columns, tokens.alias("tokens"), F.col(source).alias("mixed_source")), "mixture-rows")
     shares = source_shares(counted.select(F.col("mixed_source").alias("source"), "tokens"))
     exponent = fitted_exponent(shares, max_repeats, min_entropy)
     total, top = shares.agg(F.sum("source_tokens"), F.max("log_share")).first()
@@ -98,15 +100,17 @@ def mixed_sources(
     rates = shares.select(F.col("source").alias("rated"), F.exp((exponent - 1) * (F.col("log_share") - (top or 0.0))).alias("rate"))
 
     dealt = counted.withColumns(
-        {"first_block": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks)).cast("int"), "order": F.xxhash64(F.lit(seed + 1), "doc_id")}
+        {"first_block": F.pmod(F.xxhash64(F.lit(seed), ROW_KEY), F.lit(blocks)).cast("int"), "order": F.xxhash64(F.lit(seed + 1), ROW_KEY)}
     )
     # The permutation of one source inside one block, and the tokens before and in each document of it.
     group = Window.partitionBy("mixed_source", "first_block")
-    running = group.orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = group.orderBy("order", ROW_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dealt = dealt.withColumns({"passed": F.sum("tokens").over(running), "held": F.sum("tokens").over(group)})
     dealt = dealt.join(rates, F.col("mixed_source").eqNullSafe(F.col("rated")), "left")
     whole = F.floor("rate")
-    within = F.col("passed") - F.col("tokens") / 2 < (F.col("rate") - whole) * F.col("held")
+    # One number from 0 up to 1 for each source and block decides about the document at which the budget ends.
+    offset = F.pmod(F.xxhash64(F.lit(seed + 2), "mixed_source", "first_block"), F.lit(1 << 30)) / (1 << 30)
+    within = F.col("passed") - F.col("tokens") * offset < (F.col("rate") - whole) * F.col("held")
     last = F.when((F.col("tokens") > 0) & within, whole).otherwise(whole - 1)
     repeats = F.sequence(F.lit(0), F.greatest(F.coalesce(last, F.lit(0)), F.lit(0)).cast("int"))
     repeated = dealt.select(*columns, "tokens", "first_block", F.explode(repeats).alias("repeat"))

@@ -8,6 +8,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are written for. Adaptive execution re-plans joins by
 # measured size (broadcast only below the threshold, skew splitting above it)
@@ -24,6 +25,9 @@ RECOMMENDED_CONF = {
 
 OUTPUT_ROOT_CONF = "pricescope.output.dir"
 
+# Column that tells the rows of a stored table apart.
+ROW_KEY = "stored_row_key"
+
 
 def local_session(
     cores: int = 8, shuffle_partitions: int = 8, app: str = "pricescope", checkpoint_dir: str | None = None
@@ -88,3 +92,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/tables/{name}-{run_id()}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` with a number in ``ROW_KEY`` that no two rows share, equal rows included.
+
+    Spark numbers rows anew on every evaluation; stored, the numbers stay.
+    """
+    return materialize(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), name)

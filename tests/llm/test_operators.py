@@ -105,6 +105,16 @@ def test_mixture(spark):
     assert fitted_exponent(shares, min_entropy=0.0) == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("rate", [1.4, 1.6])
+def test_mixture_keeps_weights_over_many_blocks(spark, rate):
+    rows = [(i if i % 2 else None, "some words here", "small" if i < 1000 else "big") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixed_sources(docs, max_repeats=rate, block_tokens=5).cache()
+    assert mixed.where("source = 'small'").count() / 1000 == pytest.approx(rate, abs=0.06)
+    assert mixed.where("source = 'big'").count() == 4000
+    assert mixed.groupBy("block").count().agg({"count": "max"}).first()[0] < 20
+
+
 def test_personal_data(spark):
     text = "é write to a.b@c.example.org or 10.0.0.255, 10.0.0.256; card 4111 1111 1111 1111 +1 (555) 123-4567 iban GB82 WEST 1234 5698 7654 32 end"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "9" * 50_000 + "a" * 50_000)], "doc_id long, text string")
