@@ -7,7 +7,8 @@ is moved once, and no task ever holds more than a few buckets.
 
 The shard of a record depends on its key and the number of shards only: the
 highest of one hash for each shard wins. One shard more therefore takes records
-into itself and moves none between the others.
+into itself and moves none between the others. The bucket depends on the row, so
+that rows that share or lack a key do not meet in one bucket.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricescope.session import ROW_KEY, with_row_keys
+
 SHARDS = 8
 SEED = 20240607
 BUCKET_BYTES = 16 << 20
@@ -31,6 +34,13 @@ def text_bytes(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
+def _bucket(rows: DataFrame, shards: int, seed: int, bucket_bytes: int) -> Column:
+    """A bucket for each of ``rows(shard, text)``; every shard has as many buckets as its texts fill."""
+    sizes = dict(rows.groupBy("shard").agg(F.sum(text_bytes())).collect())
+    buckets = F.array(*[F.lit(max(1, -(-sizes.get(shard, 0) // bucket_bytes))).cast("long") for shard in range(shards)])
+    return F.pmod(F.xxhash64(F.lit(seed + 1), ROW_KEY), buckets[F.col("shard")])
+
+
 def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Deal ``docs(doc_id, text, ...)`` into shards, each in random order.
 
@@ -40,15 +50,10 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, buc
     Columns of ``docs`` named ``shard`` or ``slot`` are replaced. A table
     without rows gives none.
     """
-    docs = docs.drop("shard", "slot")
-    total = docs.agg(F.sum(text_bytes())).first()[0] or 0
-    buckets = max(1, -(-total // (shards * bucket_bytes)))
-    place = {
-        "shard": shard_of(F.col("doc_id"), shards, seed),
-        "bucket": F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(buckets)).cast("int"),
-    }
-    placed = docs.select(F.struct(F.xxhash64(F.lit(seed + 2), "doc_id").alias("rank"), F.struct("*").alias("row")).alias("record"), *[c.alias(n) for n, c in place.items()])
-    counts = docs.select(*[c.alias(n) for n, c in place.items()]).groupBy("shard", "bucket").agg(F.count("*").alias("n"))
+    rows = with_row_keys(docs.drop("shard", "slot").withColumn("shard", shard_of(F.col("doc_id"), shards, seed)), "shard-rows")
+    bucket = _bucket(rows, shards, seed, bucket_bytes).alias("bucket")
+    placed = rows.select(F.struct(F.xxhash64(F.lit(seed + 2), ROW_KEY).alias("rank"), F.struct("*").alias("row")).alias("record"), "shard", bucket)
+    counts = rows.select("shard", bucket).groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
 
@@ -56,7 +61,7 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, buc
     # Sorted first, so that a task that runs again shuffles the same list.
     shuffled = filled.withColumn("records", F.shuffle(F.sort_array("records"), seed))
     dealt = shuffled.join(offsets, ["shard", "bucket"]).select("shard", "offset", F.posexplode("records").alias("at", "record"))
-    return dealt.select("record.row.*", "shard", (F.col("offset") + F.col("at")).cast("long").alias("slot"))
+    return dealt.select("record.row.*", (F.col("offset") + F.col("at")).cast("long").alias("slot")).drop(ROW_KEY)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = SEED) -> None:
