@@ -4,41 +4,60 @@ Documents of poor quality go, one document of each near-duplicate group stays,
 documents that hold benchmark passages go, the sources are mixed to their target
 weights, and the result is dealt into shuffled shards. Each stage's output is a
 Parquet table that the next one reads, so a failed run can start again from the
-last finished stage.
+last finished stage. Every row is judged by itself, whether or not other rows
+share its doc_id or it has none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricescope.llm.decontamination import benchmark_hits, contaminated
 from pricescope.llm.mixing import mixed_sources
 from pricescope.llm.near_duplicates import near_duplicates
 from pricescope.llm.quality import quality_verdicts
 from pricescope.llm.sharding import shuffled_shards
-from pricescope.session import materialize
+from pricescope.session import ROW_KEY, materialize, with_row_keys
 from pricescope.sources.tables import table_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``rejected``; rows without a doc_id stay."""
-    return docs.join(materialize(rejected.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+def _by_row(rows: DataFrame) -> DataFrame:
+    """``rows`` with their row key in the place of ``doc_id``."""
+    return rows.drop("doc_id").withColumnRenamed(ROW_KEY, "doc_id")
+
+
+def _without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """The rows whose row key is not a ``doc_id`` of ``rejected``."""
+    rejected = materialize(rejected.select(F.col("doc_id").alias(ROW_KEY)), name)
+    return rows.join(rejected, ROW_KEY, "left_anti").drop(ROW_KEY)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _without(docs, quality_verdicts(docs).where("not kept"), "rejected-quality")
+    rows = with_row_keys(docs, "quality-rows")
+    return _without(rows, quality_verdicts(_by_row(rows)).where("not kept"), "rejected-quality")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest doc_id."""
-    return _without(docs, near_duplicates(docs).where("not kept"), "rejected-duplicates")
+    """Of each group of near duplicates, keep one row: one with the smallest doc_id, if any has one.
+
+    Texts without words are duplicates of nothing.
+    """
+    rows = with_row_keys(docs, "near-rows")
+    groups = near_duplicates(_by_row(rows)).select("doc_id", "component_id")
+    named = rows.select(F.col(ROW_KEY).alias("doc_id"), F.col("doc_id").alias("name"))
+    groups = materialize(groups.join(named, "doc_id"), "near-rows-grouped")
+    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "doc_id"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.doc_id")
+    return _without(rows, groups.join(kept, "doc_id", "left_anti"), "rejected-duplicates")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark text to a twentieth or more."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _without(docs, benchmark_hits(docs, benchmark).where(contaminated()), "rejected-benchmark")
+    rows = with_row_keys(docs, "benchmark-rows")
+    return _without(rows, benchmark_hits(_by_row(rows), benchmark).where(contaminated()), "rejected-benchmark")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
