@@ -51,17 +51,30 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path))
 
 
+def _resolved(url: Column, target: Column) -> Column:
+    """The URL that a link ``target`` in the page at ``url`` leads to."""
+    own, path = url_path(url), F.regexp_extract(target, r"(?s)\A[^?#]*", 0)
+    folder = F.regexp_replace(own, r"[^/]*\z", "")
+    full = F.when(path == "", own).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+
+    def step(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    parts = F.aggregate(F.split(F.regexp_replace(full, r"\A/", ""), "/"), F.array().cast("array<string>"), step)
+    inside = F.concat(F.lit("http://"), url_host(url), F.lit("/"), F.array_join(parts, "/"))
+    return F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target)).otherwise(inside)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links ``a, b`` between a page's address and the one it names as canonical or sends its reader on to."""
     tag = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
-    refresh = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
+    refresh = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
     named = F.regexp_extract(F.regexp_extract("html", tag, 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    target = F.explode(F.array(named, F.regexp_extract("html", refresh, 1)))
+    sent = F.regexp_extract(F.regexp_extract("html", refresh, 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    target = F.explode(F.array(named, sent))
     found = pages.where(F.lower("html").rlike("canonical|refresh")).select("url", target.alias("target")).where("target <> ''")
-    absolute = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), "target")
-    )
-    return found.select(address(F.col("url")).alias("a"), address(F.coalesce(absolute, "target")).alias("b"))
+    return found.select(address(F.col("url")).alias("a"), address(_resolved(F.col("url"), F.col("target"))).alias("b"))
 
 
 def _fitting(rules: list[Rule]) -> Column:
