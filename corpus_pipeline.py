@@ -3,8 +3,8 @@
 Documents of poor quality go, one document of each near-duplicate group stays,
 documents that hold benchmark passages go, the sources are mixed to their target
 weights, and the result is dealt into shuffled shards. Each stage's output is a
-Parquet table that the next one reads, so a failed run can start again from the
-last finished stage. Every row is judged by itself, whether or not other rows
+Parquet table that the next one reads, so a stopped run can go on after its last
+finished stage. Every row is judged by itself, whether or not other rows
 share its doc_id or it has none.
 """
 
@@ -17,8 +17,10 @@ from pricescope.llm.decontamination import benchmark_hits, contaminated
 from pricescope.llm.mixing import mixed_sources
 from pricescope.llm.near_duplicates import near_duplicates
 from pricescope.llm.quality import quality_verdicts
+from pricescope.llm.row_keys import keyed
 from pricescope.llm.sharding import shuffled_shards
-from pricescope.session import ROW_KEY, materialize, with_row_keys
+from pricescope.session import ROW_KEY, checkpoint_root, materialize, run_id
+from pricescope.sources import publish
 from pricescope.sources.tables import table_path
 
 
@@ -35,7 +37,7 @@ def _without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    rows = with_row_keys(docs, "quality-rows")
+    rows = keyed(docs, "quality-rows")
     return _without(rows, quality_verdicts(_by_row(rows)).where("not kept"), "rejected-quality")
 
 
@@ -44,7 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Texts without words are duplicates of nothing.
     """
-    rows = with_row_keys(docs, "near-rows")
+    rows = keyed(docs, "near-rows")
     groups = near_duplicates(_by_row(rows)).select("doc_id", "component_id")
     named = rows.select(F.col(ROW_KEY).alias("doc_id"), F.col("doc_id").alias("name"))
     groups = materialize(groups.join(named, "doc_id"), "near-rows-grouped")
@@ -56,7 +58,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark text to a twentieth or more."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    rows = with_row_keys(docs, "benchmark-rows")
+    rows = keyed(docs, "benchmark-rows")
     return _without(rows, benchmark_hits(_by_row(rows), benchmark).where(contaminated()), "rejected-benchmark")
 
 
@@ -79,9 +81,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+def run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table.
+
+    Each stage's rows are committed under ``work_dir`` once they are complete.
+    A run that is given the folder of a stopped one goes on after its last
+    committed stage; without ``work_dir`` every run starts in a new folder.
+    """
+    work_dir = work_dir or f"{checkpoint_root(spark)}/corpus-{run_id()}"
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+    for number, (name, stage) in enumerate(STAGES):
+        root = f"{work_dir}/{number}-{name.replace(' ', '-')}"
+        done = publish.latest_run(spark, root)
+        if done is None:
+            done, folder = publish.new_run(root)
+            stage(spark, docs, tables_dir).write.mode("errorifexists").parquet(folder)
+            publish.commit(spark, root, done)
+        docs = spark.read.parquet(publish.run_path(root, done))
     return docs

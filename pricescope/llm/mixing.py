@@ -19,7 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricescope.session import ROW_KEY, materialize, with_row_keys
+from pricescope.llm.row_keys import keyed
+from pricescope.session import ROW_KEY, materialize
 
 MAX_REPEATS = 2.0
 BLOCK_TOKENS = 4_000_000
@@ -74,6 +75,22 @@ def fitted_exponent(shares: DataFrame, max_repeats: float = MAX_REPEATS, min_ent
     return high if min_entropy is None else low
 
 
+def _budget_ends(parts: DataFrame, seed: int) -> DataFrame:
+    """Where each source's budget ends in each block, from ``parts(source, block, place, row, tokens, rate)``.
+
+    A block holds the documents of a source in the order of ``place``. They
+    are taken once more until the fraction of ``rate`` is used up; the last
+    one taken is ``ends``, null where none is.
+    """
+    group = Window.partitionBy("source", "block")
+    running = group.orderBy("place", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = parts.withColumns({"passed": F.sum("tokens").over(running), "held": F.sum("tokens").over(group)})
+    # One number from 0 up to 1 for each source and block decides about the document at which the budget ends.
+    offset = F.pmod(F.xxhash64(F.lit(seed + 2), "source", "block"), F.lit(1 << 30)) / (1 << 30)
+    within = F.col("passed") - F.col("tokens") * offset < (F.col("rate") - F.floor("rate")) * F.col("held")
+    return counted.groupBy("source", "block").agg(F.max(F.when(within, F.struct("place", "row"))).alias("ends"), F.first("rate").alias("rate"))
+
+
 def mixed_sources(
     docs: DataFrame,
     source: str = "source",
@@ -85,33 +102,37 @@ def mixed_sources(
     """Repeat rows of ``docs(doc_id, text, <source>, ...)`` so that sources get their target weights.
 
     Returns all columns of ``docs`` with ``tokens`` (words of the text),
-    ``repeat`` (0 for a document's first appearance) and ``block``, the part of
-    the mixture that the row belongs to; columns of these names are replaced.
-    Every input row appears at least once. Rows without a source are one
-    source of their own. Null or empty texts have no tokens and appear once.
+    ``repeat`` (0 for a document's first appearance), ``block``, the part of
+    the mixture that the row belongs to, and ``place``, by which the rows of a
+    block are ordered; columns of these names are replaced. Every input row
+    appears at least once. Rows without a source are one source of their own.
+    Null or empty texts have no tokens and appear once.
+
+    Only keys, sources and token counts are shuffled. Texts meet the small
+    table of budget ends where they are read, unless that table has outgrown
+    a broadcast.
     """
-    columns = [c for c in docs.columns if c not in ("tokens", "repeat", "block")]
-    tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    counted = with_row_keys(docs.select(*columns, tokens.alias("tokens"), F.col(source).alias("mixed_source")), "mixture-rows")
-    shares = source_shares(counted.select(F.col("mixed_source").alias("source"), "tokens"))
+    columns = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("tokens", "repeat", "block", "place")]
+    tokens = F.coalesce(F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    rows = keyed(docs, "mixture-rows").select(F.struct("*").alias("row"), F.col(ROW_KEY).alias("key"))
+    rows = rows.select("row", "key", F.col(f"row.`{source}`").alias("source"))
+    counted = materialize(rows.select("key", "source", tokens.alias("tokens")), "mixture-tokens")
+    shares = source_shares(counted)
     exponent = fitted_exponent(shares, max_repeats, min_entropy)
     total, top = shares.agg(F.sum("source_tokens"), F.max("log_share")).first()
     blocks = max(1, math.ceil((total or 0) / block_tokens))
     rates = shares.select(F.col("source").alias("rated"), F.exp((exponent - 1) * (F.col("log_share") - (top or 0.0))).alias("rate"))
 
-    dealt = counted.withColumns(
-        {"first_block": F.pmod(F.xxhash64(F.lit(seed), ROW_KEY), F.lit(blocks)).cast("int"), "order": F.xxhash64(F.lit(seed + 1), ROW_KEY)}
-    )
-    # The permutation of one source inside one block, and the tokens before and in each document of it.
-    group = Window.partitionBy("mixed_source", "first_block")
-    running = group.orderBy("order", ROW_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dealt = dealt.withColumns({"passed": F.sum("tokens").over(running), "held": F.sum("tokens").over(group)})
-    dealt = dealt.join(rates, F.col("mixed_source").eqNullSafe(F.col("rated")), "left")
-    whole = F.floor("rate")
-    # One number from 0 up to 1 for each source and block decides about the document at which the budget ends.
-    offset = F.pmod(F.xxhash64(F.lit(seed + 2), "mixed_source", "first_block"), F.lit(1 << 30)) / (1 << 30)
-    within = F.col("passed") - F.col("tokens") * offset < (F.col("rate") - whole) * F.col("held")
-    last = F.when((F.col("tokens") > 0) & within, whole).otherwise(whole - 1)
+    block = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(blocks)).cast("int")
+    place = F.xxhash64(F.lit(seed + 1), "key")
+    parts = counted.where("tokens > 0").join(rates, F.col("source").eqNullSafe(F.col("rated")))
+    ends = _budget_ends(parts.select("source", block.alias("block"), place.alias("place"), F.col("key").alias("row"), "tokens", "rate"), seed)
+    ends = materialize(ends.select(F.col("source").alias("ended"), F.col("block").alias("ended_block"), "ends", "rate"), "mixture-ends")
+
+    dealt = rows.select("row", "key", "source", tokens.alias("tokens"), block.alias("block"), place.alias("place"))
+    dealt = dealt.join(ends, F.col("source").eqNullSafe(F.col("ended")) & (F.col("block") == F.col("ended_block")), "left")
+    within = F.coalesce(F.struct(F.col("place"), F.col("key").alias("row")) <= F.col("ends"), F.lit(False))
+    last = F.when(F.col("tokens") > 0, F.floor("rate") - F.when(within, 0).otherwise(1))
     repeats = F.sequence(F.lit(0), F.greatest(F.coalesce(last, F.lit(0)), F.lit(0)).cast("int"))
-    repeated = dealt.select(*columns, "tokens", "first_block", F.explode(repeats).alias("repeat"))
-    return repeated.select(*columns, "tokens", "repeat", F.pmod(F.col("first_block") + F.col("repeat"), F.lit(blocks)).cast("int").alias("block"))
+    repeated = dealt.select("row", "tokens", "block", "place", F.explode(repeats).alias("repeat"))
+    return repeated.select(*columns, "tokens", "repeat", F.pmod(F.col("block") + F.col("repeat"), F.lit(blocks)).cast("int").alias("block"), "place")

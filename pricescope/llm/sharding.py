@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricescope.session import ROW_KEY, with_row_keys
+from pricescope.llm.row_keys import keyed
+from pricescope.session import ROW_KEY
 
 SHARDS = 8
 SEED = 20240607
@@ -50,7 +51,7 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, buc
     Columns of ``docs`` named ``shard`` or ``slot`` are replaced. A table
     without rows gives none.
     """
-    rows = with_row_keys(docs.drop("shard", "slot").withColumn("shard", shard_of(F.col("doc_id"), shards, seed)), "shard-rows")
+    rows = keyed(docs, "shard-rows").drop("shard", "slot").withColumn("shard", shard_of(F.col("doc_id"), shards, seed))
     bucket = _bucket(rows, shards, seed, bucket_bytes).alias("bucket")
     placed = rows.select(F.struct(F.xxhash64(F.lit(seed + 2), ROW_KEY).alias("rank"), F.struct("*").alias("row")).alias("record"), "shard", bucket)
     counts = rows.select("shard", bucket).groupBy("shard", "bucket").agg(F.count("*").alias("n"))
