@@ -10,15 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricescope.llm.decontamination import benchmark_hits, contaminated
+from pricescope.llm.hard_negatives import hard_negatives
 from pricescope.llm.language import learn_languages, predict_languages
 from pricescope.llm.mixing import mixed_sources
 from pricescope.llm.near_duplicates import near_duplicates
 from pricescope.llm.personal_data import KINDS, personal_data
 from pricescope.llm.quality import MEASURES, quality_verdicts
+from pricescope.llm.quality_scores import learn_quality, quality_scores, text_statistics
 from pricescope.llm.repeated_lines import without_repeated_lines
 from pricescope.llm.repeated_passages import without_repeated_passages
 from pricescope.llm.sharding import SHARDS, shard_of, shuffled_shards, text_bytes
+from pricescope.llm.source_divergence import source_divergences
 from pricescope.llm.url_filters import Rule, url_verdicts
+from pricescope.session import materialize
 from pricescope.sources.tables import table_path
 
 URL_RULES = [
@@ -107,3 +111,29 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the lines that several documents share."""
     left = without_repeated_lines(_read(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones; 0.3 or more counts as good."""
+
+    def held_out(doc_id: str = "doc_id") -> Column:
+        return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+    statistics = materialize(text_statistics(_read(spark, tables_dir, "documents")), "document-statistics")
+    # A document that is labelled twice counts as poor if one of its labels says so.
+    labels = _read(spark, tables_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("label"))
+    scores = quality_scores(statistics, learn_quality(statistics.join(labels, "doc_id")))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their vocabulary, and the terms by which each stands out."""
+    return source_divergences(_read(spark, tables_dir, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh label is moved on by one, so that labels disagree with the vectors."""
+    vec_id, label = F.col("vec_id"), F.col("label")
+    moved = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    vectors = _read(spark, tables_dir, "embeddings").withColumns({"label": moved, "is_anchor": vec_id % 50 == 0})
+    return hard_negatives(vectors)
