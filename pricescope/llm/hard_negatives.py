@@ -255,4 +255,4 @@ def hard_negatives(
         pairs = pa.table({"query": np.arange(len(query)), "anchor_id": own.vec_id[query], "positive_id": positive_id, "positive_score": score})
         found = _search(rows, wanted).select("query", "rank", F.col("vec_id").alias("negative_id"), F.col("score").alias("negative_score"))
         found.join(spark.createDataFrame(pairs), "query").drop("query").write.mode("errorifexists").parquet(f"{folder}/part={part}")
-    return spark.read.schema(_RESULT).parquet(folder)
+    return spark.read.schema(_RESULT).parquet(folder).drop("part")

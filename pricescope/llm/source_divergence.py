@@ -35,8 +35,9 @@ SMOOTHING = 2
 # Texts are counted a few megabytes at a time, and a task hands on its counts when it holds this many.
 SLICE_BYTES = 4 << 20
 HELD_COUNTS = 1 << 20
-# Cells (terms times sources) of a shard.
-SHARD_CELLS = 1 << 21
+# Cells (terms times sources) of a shard. It holds as many terms as sources at least, so that its sums
+# for the pairs of sources are no more than what it has read.
+SHARD_CELLS = 1 << 18
 
 _GROUP = ["lang", "source", "term"]
 
@@ -176,7 +177,8 @@ def source_divergences(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
         (F.coalesce("lang_n", none) + smooth).alias("lang_total"),
     )
     groups = materialize(groups, "term-groups")
-    shards = groups.groupBy("lang").agg(F.greatest(F.lit(1), F.ceil(F.max("n_terms") * F.count("*") / SHARD_CELLS)).cast("int").alias("shards"))
+    shard_terms = F.greatest(F.lit(SHARD_CELLS) / F.count("*"), F.count("*"))
+    shards = groups.groupBy("lang").agg(F.greatest(F.lit(1), F.ceil(F.max("n_terms") / shard_terms)).cast("int").alias("shards"))
     shards = materialize(shards, "term-shards")
 
     dealt = kept.join(shards, "lang").withColumn("shard", F.pmod(F.xxhash64("term"), F.col("shards")).cast("int")).drop("shards")

@@ -47,6 +47,7 @@ def test_same_as_a_search_over_all_pairs(spark, anchor_components):
     copies = [(1000 + i, [0.5] * 6, i % 3, i % 20 == 0) for i in range(150)]
     rows = clustered(700) + ODD + copies
     got = hard_negatives(spark.createDataFrame(rows, SCHEMA).repartition(5), anchor_components=anchor_components)
+    assert got.columns == ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
     assert sorted(map(tuple, got.collect())) == plainly(rows)
 
 
