@@ -70,14 +70,14 @@ def eligible_stores(
 ) -> DataFrame:
     """Stores that take part in the index.
 
-    Matching is exact. A store whose chain or sub-chain is NULL is left out,
-    as SQL's ``NOT IN`` would do.
+    Matching is exact. A store whose chain is NULL is left out, as SQL's ``NOT
+    IN`` would do, and so is one without a sub-chain; a list that is empty
+    leaves out none.
     """
-    keep = F.col("chainname").isNotNull() & F.col("subchainname").isNotNull()
-    if excluded_chains:
-        keep = keep & ~F.col("chainname").isin(list(excluded_chains))
-    if excluded_subchains:
-        keep = keep & ~F.col("subchainname").isin(list(excluded_subchains))
+    keep = F.lit(True)
+    for column, excluded in (("chainname", excluded_chains), ("subchainname", excluded_subchains)):
+        if excluded:
+            keep = keep & F.col(column).isNotNull() & ~F.col(column).isin(list(excluded))
     return stores.filter(keep)
 
 
@@ -337,6 +337,12 @@ def store_price_comparisons(
     return IndexParts(prices, stores, catalog, upload_date, more_than).store_index()
 
 
+def pairs_by_date(prices: DataFrame, stores: DataFrame) -> DataFrame:
+    """Pair totals of the eligible rows of every snapshot date."""
+    dated = prices.filter(F.col("upload_date").isNotNull() & (F.col("itemprice") > 0))
+    return pair_totals(eligible_prices(dated, stores), ["upload_date"])
+
+
 def store_index_by_date(
     prices: DataFrame, stores: DataFrame, catalog: DataFrame, more_than: int = POPULAR_MORE_THAN
 ) -> DataFrame:
@@ -346,9 +352,7 @@ def store_index_by_date(
     one set of shuffles.
     """
     keys = ["upload_date"]
-    dated = prices.filter(F.col("upload_date").isNotNull() & (F.col("itemprice") > 0))
-    eligible = eligible_prices(dated, stores)
-    pairs = pair_totals(eligible, keys)
+    pairs = pairs_by_date(prices, stores)
     averages = market_averages(pairs, catalog, more_than, keys)
     scores = store_scores(pair_gaps(pairs, averages, keys), keys)
     return attach_store_fields(scores, stores, keys)
@@ -359,24 +363,7 @@ def averages_by_date(
 ) -> DataFrame:
     """Market averages of every snapshot date, each date on its own rows."""
     keys = ["upload_date"]
-    dated = prices.filter(F.col("upload_date").isNotNull() & (F.col("itemprice") > 0))
-    pairs = pair_totals(eligible_prices(dated, stores), keys)
-    return market_averages(pairs, catalog, more_than, keys)
-
-
-def catalogued_items(popular: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Popular products that the catalog lists (``catalogued`` under its table name)."""
-    return catalogued(popular, catalog)
-
-
-def item_average_prices(eligible: DataFrame, catalog: DataFrame, more_than: int = POPULAR_MORE_THAN) -> DataFrame:
-    """Market average of each popular, catalogued product straight from eligible rows."""
-    return market_averages(pair_totals(eligible.filter(F.col("itemcode").isNotNull())), catalog, more_than)
-
-
-def prices_with_market(eligible: DataFrame, averages: DataFrame) -> DataFrame:
-    """Each eligible row of a product that has a market average, with that average."""
-    return eligible.join(averages.select("itemcode", "average_price"), "itemcode", "inner")
+    return market_averages(pairs_by_date(prices, stores), catalog, more_than, keys)
 
 
 # Products in the comparison basket: the most widely sold popular products.

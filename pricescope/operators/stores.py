@@ -6,15 +6,19 @@ on data the size of the store directory, never on price rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricescope.functions.bands import detail_band, store_band, store_color
-from pricescope.functions.formatting import fixed, rounded, signed_percent, trim_point_zero
+from pricescope.functions.bands import STORE_CUTS, detail_band, store_band, store_color
+from pricescope.functions.formatting import fixed, rounded, signed_percent, text_or_placeholder, trim_point_zero
 from pricescope.functions.geo import finite
 from pricescope.operators.ranking import positions_within
 
 DEFAULT_LOGO = "logos/default.png"
+# Shown in the detail view for a missing field: "not available".
+PLACEHOLDER = "לא זמין"
 # The map's default score cap: stores scoring above it, or unscored, are hidden.
 DEFAULT_MAX_DIFF = 20.0
 
@@ -111,10 +115,61 @@ def facet_values(scores: DataFrame, columns: tuple[str, ...] = ("chainname", "ci
     return positions_within(distinct, "column_name", [F.col("value")])
 
 
-def band_stores(scores: DataFrame) -> DataFrame:
-    """Each store's map band and display color from its raw score."""
+def band_stores(scores: DataFrame, cuts: Sequence[float] = STORE_CUTS) -> DataFrame:
+    """Each store's map band and display color from its raw score; ``cuts`` are the bands' inclusive upper bounds."""
+    x = F.col("average_price_diff")
+    return scores.select(
+        "store_code", "average_price_diff", store_band(x, cuts).alias("band"), store_color(x, cuts).alias("color")
+    )
+
+
+def band_cut_impact(scores: DataFrame, new_cuts: Sequence[float], cuts: Sequence[float] = STORE_CUTS) -> DataFrame:
+    """How many stores are in which band now, and in which one under ``new_cuts``."""
+    if len(new_cuts) != len(cuts) or sorted(new_cuts) != list(new_cuts):
+        raise ValueError(f"give {len(cuts)} ascending cuts, not {new_cuts!r}")
     x = F.col("average_price_diff")
-    return scores.select("store_code", "average_price_diff", store_band(x).alias("band"), store_color(x).alias("color"))
+    bands = scores.select(store_band(x, cuts).alias("current_band"), store_band(x, new_cuts).alias("new_band"))
+    return bands.groupBy("current_band", "new_band").agg(F.count("*").alias("store_count"))
+
+
+def store_details(scores: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
+    """The descriptive lines of each store's detail view.
+
+    A missing name, chain, address or zip code is shown as the placeholder; a
+    missing sub-chain or city is left out. Text is otherwise kept as it is.
+    """
+
+    def shown(column: str) -> F.Column:
+        return text_or_placeholder(F.col(column), placeholder)
+
+    def optional(column: str) -> F.Column:
+        return F.coalesce(F.col(column), F.lit(""))
+
+    subchain = F.when(optional("subchainname") != "", F.concat(F.lit(" - "), F.col("subchainname"))).otherwise("")
+    return scores.select(
+        "store_code",
+        shown("store_name").alias("name_text"),
+        F.concat(shown("chainname"), subchain).alias("chain_text"),
+        F.concat(shown("address"), F.lit(", "), optional("city")).alias("address_text"),
+        shown("zipcode").alias("zip_text"),
+    )
+
+
+def review_scores(published: DataFrame, scores: DataFrame) -> DataFrame:
+    """Published scores ``(store_code, published_diff)`` beside the new ones, with what happens to each store.
+
+    ``status`` is ``added``, ``removed``, ``same_band`` or ``new_band``. A score
+    that was published without a readable number has no band, so such a store
+    moves to a new one.
+    """
+    old = published.select("store_code", "published_diff", F.lit(True).alias("was"))
+    new = scores.select("store_code", F.col("average_price_diff").alias("current_diff"), F.lit(True).alias("is_now"))
+    before, now = F.col("published_diff"), F.col("current_diff")
+    same = F.coalesce(store_band(before) == store_band(now), F.lit(False))
+    status = F.when(F.col("was").isNull(), "added").when(F.col("is_now").isNull(), "removed").when(same, "same_band").otherwise("new_band")
+    return old.join(new, "store_code", "full").select(
+        "store_code", "published_diff", "current_diff", (now - before).alias("change"), status.alias("status")
+    )
 
 
 def store_band_counts(scores: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pricescope.operators.quality import split_uploads
-from pricescope.plans.price_index import write_by_date
 from pricescope.schemas import PRICE_SNAPSHOTS
-from pricescope.session import output_root
+from pricescope.session import output_root, run_id
+from pricescope.sources import publish
 from pricescope.sources.tables import check_schema, table_path
 
 log = logging.getLogger(__name__)
@@ -20,27 +20,34 @@ CURATED_COLUMNS = [f.name for f in PRICE_SNAPSHOTS.fields]
 QUARANTINED = T.StructType([*PRICE_SNAPSHOTS.fields, T.StructField("reason", T.StringType())])
 
 
+def _upload_key(source: str) -> str:
+    return hashlib.sha1(source.encode("utf-8")).hexdigest()
+
+
 def load_uploads(spark: SparkSession, source: str, curated_path: str, quarantine_path: str) -> dict[str, int]:
-    """Validate raw uploads at ``source`` and write the curated and quarantine tables.
+    """Validate raw uploads at ``source`` and add them to the curated and quarantine tables.
 
     The stored schema must equal the declared one. Rows with a complete
     ``(store_code, itemcode, upload_date)`` key go to the curated table as
-    uploaded, partitioned by ``upload_date``, and replace what the table held
-    for their dates. The others go to the quarantine table with their reason,
-    in a folder for this source. A rerun or a corrected upload therefore
-    replaces the source's earlier rows instead of adding to them. Returns the
-    counts of rows read, kept and quarantined by this load, taken from what
-    was written.
+    uploaded, partitioned by ``upload_date``; the others go to the quarantine
+    table with their reason. Both tables hold each source apart: loading it again
+    replaces its own earlier rows once the new ones are complete, and late
+    rows of another source join the rows that their dates have already. Returns the
+    counts of rows read, kept and quarantined by this load, taken from what was
+    written.
     """
     check_schema(spark.read.parquet(source).schema, PRICE_SNAPSHOTS, source)
     raw = spark.read.schema(PRICE_SNAPSHOTS).parquet(source)
     kept, rejected = split_uploads(raw)
-    write_by_date(kept.select(*CURATED_COLUMNS), curated_path)
-    upload = f"{quarantine_path}/upload={hashlib.sha1(source.encode('utf-8')).hexdigest()}"
-    rejected.select(*CURATED_COLUMNS, "reason").write.mode("overwrite").parquet(upload)
+    key, attempt = _upload_key(source), run_id()
+    kept = kept.select(*CURATED_COLUMNS).hint("rebalance", "upload_date")
+    publish.write_attempt(kept, curated_path, key, attempt, partition_by="upload_date")
+    publish.write_attempt(rejected.select(*CURATED_COLUMNS, "reason"), quarantine_path, key, attempt)
+    for path in (quarantine_path, curated_path):
+        publish.commit_attempt(spark, path, key, attempt)
     counts = {
         "kept": loaded_rows(spark, source, curated_path).count(),
-        "quarantined": spark.read.schema(QUARANTINED).parquet(upload).count(),
+        "quarantined": publish.read_committed(spark, quarantine_path, QUARANTINED, key).count(),
     }
     counts["read"] = counts["kept"] + counts["quarantined"]
     log.info(
@@ -51,10 +58,13 @@ def load_uploads(spark: SparkSession, source: str, curated_path: str, quarantine
 
 
 def loaded_rows(spark: SparkSession, source: str, curated_path: str) -> DataFrame:
-    """The curated rows of the dates that ``source`` holds."""
-    kept, _ = split_uploads(spark.read.schema(PRICE_SNAPSHOTS).parquet(source))
-    curated = spark.read.schema(PRICE_SNAPSHOTS).parquet(curated_path)
-    return curated.join(kept.select("upload_date").distinct(), "upload_date", "left_semi").select(*CURATED_COLUMNS)
+    """The curated rows that ``source`` holds."""
+    return publish.read_committed(spark, curated_path, PRICE_SNAPSHOTS, _upload_key(source))
+
+
+def curated_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The curated rows of all sources."""
+    return publish.read_committed(spark, path, PRICE_SNAPSHOTS)
 
 
 def load_price_snapshots(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,4 +78,4 @@ def load_price_snapshots(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def quarantined_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Read a quarantine table back, reason included."""
-    return spark.read.schema(QUARANTINED).parquet(path)
+    return publish.read_committed(spark, path, QUARANTINED)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricescope.operators import index
+from pricescope.operators import comparisons, index, inflation, outliers
 from pricescope.operators.index import POPULAR_MORE_THAN, IndexParts
 from pricescope.session import output_root
+from pricescope.sources import dated, publish
 from pricescope.sources.tables import read_catalog, read_prices, read_stores
 
 
@@ -39,27 +41,24 @@ def scores(
     return index_parts(spark, tables_dir, upload_date, more_than).store_index()
 
 
-def write_by_date(df: DataFrame, path: str, date_column: str = "upload_date", whole_table: bool = False) -> None:
-    """Write a table partitioned by snapshot date, replacing only the dates present.
+def _replace_snapshot(table: DataFrame, path: str, snapshot_date: date) -> DataFrame:
+    """Replace one snapshot's rows under ``path``, even by none, and read them back.
 
-    Dynamic partition overwrite makes a rerun for the same date replace that
-    date's files instead of appending a second copy. With ``whole_table``
-    dates that ``df`` no longer has are removed as well. Rows are brought
-    together by date first, so that a date gets few files.
+    The earlier rows stay readable until the new ones are complete.
     """
-    (
-        df.hint("rebalance", date_column).write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
-        .partitionBy(date_column)
-        .parquet(path)
-    )
+    spark, column = table.sparkSession, "snapshot_date"
+    dated_rows = table.withColumn(column, F.lit(snapshot_date))
+    dated.replace_dates(dated_rows, path, [snapshot_date], column)
+    return dated.read_dates(spark, path, dated_rows.schema, column).where(F.col(column) == F.lit(snapshot_date)).drop(column)
 
 
-def _replace_snapshot(table: DataFrame, path: str, snapshot_date: date) -> DataFrame:
-    """Replace one snapshot's rows under ``path``, even by none, and read them back."""
-    folder = f"{path}/snapshot_date={snapshot_date}"
-    table.write.mode("overwrite").parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
+def _replace_history(table: DataFrame, path: str) -> DataFrame:
+    """Replace a table of all snapshot dates once the new one is complete, and read it back."""
+    spark = table.sparkSession
+    rid, folder = publish.new_run(path)
+    table.hint("rebalance", "upload_date").write.mode("errorifexists").partitionBy("upload_date").parquet(folder)
+    publish.commit(spark, path, rid)
+    return spark.read.schema(table.schema).parquet(folder).select(*table.columns)
 
 
 def store_price_index(
@@ -139,10 +138,7 @@ def store_price_index_history(
         read_prices(spark, tables_dir), read_stores(spark, tables_dir), read_catalog(spark, tables_dir), more_than
     ).select("upload_date", "store_code", "chainname", "average_price_diff", "popular_item_count")
     path = f"{output_dir or output_root(spark, tables_dir)}/store_price_index_history"
-    write_by_date(table, path, whole_table=True)
-    return spark.read.schema(table.schema).parquet(path).select(
-        "upload_date", "store_code", "chainname", "average_price_diff", "popular_item_count"
-    )
+    return _replace_history(table, path)
 
 
 def popular_item_averages_history(
@@ -156,8 +152,7 @@ def popular_item_averages_history(
         read_prices(spark, tables_dir), read_stores(spark, tables_dir), read_catalog(spark, tables_dir), more_than
     )
     path = f"{output_dir or output_root(spark, tables_dir)}/popular_item_averages_history"
-    write_by_date(table, path, whole_table=True)
-    return spark.read.schema(table.schema).parquet(path).select("upload_date", "itemcode", "average_price", "store_count")
+    return _replace_history(table, path)
 
 
 def item_price_spread(
@@ -187,3 +182,90 @@ def basket_cost_by_store(
 ) -> DataFrame:
     """What the same basket of widely sold products costs in each store that sells all of it."""
     return index.basket_cost_by_store(index_parts(spark, tables_dir, upload_date), size)
+
+
+def refresh_late_snapshots(
+    spark: SparkSession,
+    tables_dir: str,
+    since: datetime | str | None = None,
+    more_than: int = POPULAR_MORE_THAN,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rescore the snapshot dates that price rows received from ``since`` on belong to, and only those.
+
+    ``since`` is a UTC time, by default midnight at the start of the latest
+    snapshot date. Scores of all dates are kept under ``<output>/store_scores``;
+    the rescored dates replace their rows there together, once they are
+    complete. Dates that the table does not hold yet are scored with them, so
+    that the first run fills it. Returns the scores of the dates with new rows
+    beside the ones that their older rows alone give.
+    """
+    prices = read_prices(spark, tables_dir)
+    stores, catalog = read_stores(spark, tables_dir), read_catalog(spark, tables_dir)
+    if since is None:
+        since = datetime.combine(index.latest_snapshot_date(prices), time())
+    elif isinstance(since, str):
+        since = datetime.fromisoformat(since)
+    since = since.replace(tzinfo=since.tzinfo or timezone.utc)
+    is_new = F.col("received_at") >= F.lit(since)
+    dates = prices.where("upload_date is not null").groupBy("upload_date").agg(F.bool_or(is_new).alias("touched")).collect()
+    touched = [r["upload_date"] for r in dates if r["touched"]]
+    path = f"{output_dir or output_root(spark, tables_dir)}/store_scores"
+    held = set(dated.stored_dates(spark, path))
+    rescored = touched + [r["upload_date"] for r in dates if not r["touched"] and r["upload_date"] not in held]
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return index.store_index_by_date(rows, stores, catalog, more_than)
+
+    current = scored(prices.where(F.col("upload_date").isin(rescored)))
+    if rescored:
+        dated.replace_dates(current, path, rescored)
+    of_touched = F.col("upload_date").isin(touched)
+    before = scored(prices.where(of_touched & ~is_new)).select("upload_date", "store_code", F.col("average_price_diff").alias("previous_diff"))
+    now = dated.read_dates(spark, path, current.schema).where(of_touched)
+    return now.join(before, ["upload_date", "store_code"], "left").select(
+        "upload_date", "store_code", "previous_diff", F.col("average_price_diff").alias("current_diff")
+    )
+
+
+def exclusion_impact(
+    spark: SparkSession, tables_dir: str, excluded_chains: Sequence[str] = (), excluded_subchains: Sequence[str] = ()
+) -> DataFrame:
+    """Each store's score under the standard exclusions and under other ones, NULL where it has none.
+
+    An empty list excludes nothing, so by default every directory store takes part in the second run.
+    """
+    prices, stores, catalog = read_prices(spark, tables_dir), read_stores(spark, tables_dir), read_catalog(spark, tables_dir)
+    standard = IndexParts(prices, stores, catalog)
+    other = IndexParts(
+        prices, stores, catalog, standard.snapshot_date, excluded_chains=excluded_chains, excluded_subchains=excluded_subchains
+    )
+    diffs = standard.scores.select("store_code", F.col("average_price_diff").alias("standard_diff")).join(
+        other.scores.select("store_code", F.col("average_price_diff").alias("alternative_diff")), "store_code", "full"
+    )
+    return diffs.join(stores.select("store_code", "chainname"), "store_code").select(
+        "store_code", "chainname", "standard_diff", "alternative_diff"
+    )
+
+
+def price_outliers(
+    spark: SparkSession,
+    tables_dir: str,
+    factor: float = outliers.FACTOR,
+    upload_date: date | str | None = None,
+    more_than: int = POPULAR_MORE_THAN,
+) -> DataFrame:
+    """Prices behind the market averages that are far from their product's median, with the average without them."""
+    parts = index_parts(spark, tables_dir, upload_date, more_than)
+    return outliers.price_outliers(parts.eligible, parts.averages, factor)
+
+
+def price_inflation_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How shelf prices moved from one snapshot date to the next, as a chained index that starts at 100."""
+    return inflation.price_inflation_index(index.pairs_by_date(read_prices(spark, tables_dir), read_stores(spark, tables_dir)))
+
+
+def chain_head_to_head(spark: SparkSession, tables_dir: str, upload_date: date | str | None = None) -> DataFrame:
+    """Every two chains compared on the products both sell: which is cheaper how often, and by how much."""
+    parts = index_parts(spark, tables_dir, upload_date)
+    return comparisons.chain_head_to_head(parts.eligible, parts.stores)

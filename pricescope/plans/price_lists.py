@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricescope.functions.bands import ITEM_TOLERANCE
-from pricescope.operators import items
+from pricescope.operators import comparisons, items
+from pricescope.operators.index import resolve_snapshot, snapshot_prices
 from pricescope.plans.exports import price_list_parts
+from pricescope.sources.tables import read_catalog, read_prices, read_stores
 
 
 def store_price_list(spark: SparkSession, tables_dir: str, upload_date: date | str | None = None) -> DataFrame:
@@ -42,3 +44,21 @@ def price_report(
 ) -> DataFrame:
     """The seven-column comparison table of every store, as display text."""
     return items.price_report(store_price_list(spark, tables_dir), term, by, direction)
+
+
+def compare_stores(
+    spark: SparkSession,
+    tables_dir: str,
+    store_a: str | None = None,
+    store_b: str | None = None,
+    upload_date: date | str | None = None,
+) -> DataFrame:
+    """Two stores side by side, product by product; by default the two that sell the most different products."""
+    prices = read_prices(spark, tables_dir)
+    listed = snapshot_prices(prices, resolve_snapshot(prices, upload_date)).where("itemcode is not null")
+    listed = listed.join(read_stores(spark, tables_dir).select("store_code"), "store_code", "left_semi")
+    if store_a is None or store_b is None:
+        others = [code for code in comparisons.widest_ranges(listed, 3) if code not in (store_a, store_b)] + [None, None]
+        store_a = store_a if store_a is not None else others.pop(0)
+        store_b = store_b if store_b is not None else others.pop(0)
+    return comparisons.compare_stores(listed, items.catalog_attributes(read_catalog(spark, tables_dir)), store_a, store_b)

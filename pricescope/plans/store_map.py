@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricescope.operators import geo, stores
+from pricescope.functions.bands import STORE_CUTS
+from pricescope.operators import geo, nearest, stores
 from pricescope.operators.index import POPULAR_MORE_THAN, store_index_by_date
+from pricescope.plans.exports import exportable
 from pricescope.plans.price_index import scores
+from pricescope.session import materialize
 from pricescope.sources.tables import read_catalog, read_chain_logos, read_prices, read_stores
 
 
-def band_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def band_stores(spark: SparkSession, tables_dir: str, cuts: Sequence[float] = STORE_CUTS) -> DataFrame:
     """Each scored store's map band and color."""
-    return stores.band_stores(scores(spark, tables_dir))
+    return stores.band_stores(scores(spark, tables_dir), cuts)
+
+
+def band_cut_impact(spark: SparkSession, tables_dir: str, new_cuts: Sequence[float] = (-10, -5, 5, 10)) -> DataFrame:
+    """Before the map's thresholds are changed: how many stores would move from which band to which."""
+    return stores.band_cut_impact(scores(spark, tables_dir), new_cuts)
+
+
+def store_details(spark: SparkSession, tables_dir: str, placeholder: str = stores.PLACEHOLDER) -> DataFrame:
+    """Name, chain, address and zip code of each scored store as the detail view shows them."""
+    return stores.store_details(scores(spark, tables_dir), placeholder)
+
+
+def nearest_cheaper_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every store on the map, the nearest store that is cheaper, and how far away it is."""
+    placed = exportable(scores(spark, tables_dir))[0]
+    placed = placed.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    # The search reads the stores once for each size of its grid.
+    return nearest.nearest_cheaper_store(materialize(placed.select("store_code", "latitude", "longitude", "average_price_diff"), "placed-stores"))
 
 
 def store_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
-def _missing(error: AnalysisException) -> bool:
+def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing has been published yet, and not for another reason."""
     return error.getCondition() == "PATH_NOT_FOUND"
 
@@ -45,7 +45,7 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     try:
         runs = spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*")
     except AnalysisException as error:
-        if not _missing(error):
+        if not is_missing(error):
             raise
         return None
     row = runs.agg(F.max("run").alias("run")).first()
@@ -78,18 +78,18 @@ def commit_attempt(spark: SparkSession, root: str, key: str, attempt: str) -> No
     marker.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_commits/unit={key}/attempt={attempt}")
 
 
-def read_committed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows of the newest committed attempt of every unit under ``root``; uncommitted attempts are ignored."""
+def read_committed(spark: SparkSession, root: str, schema: T.StructType, key: str = "*") -> DataFrame:
+    """Rows of the newest committed attempt of every unit under ``root``, or of unit ``key``; uncommitted attempts are ignored."""
     base = root.rstrip("/")
     try:
-        commits = spark.read.schema("unit string, attempt string").json(f"{base}/_commits/*/*")
+        commits = spark.read.schema("unit string, attempt string").json(f"{base}/_commits/unit={key}/*")
     except AnalysisException as error:
-        if not _missing(error):
+        if not is_missing(error):
             raise
         return spark.createDataFrame([], schema)
     chosen = commits.groupBy("unit").agg(F.max("attempt").alias("attempt"))
     if chosen.isEmpty():
         return spark.createDataFrame([], schema)
     with_keys = T.StructType([*schema.fields, T.StructField("unit", T.StringType()), T.StructField("attempt", T.StringType())])
-    data = spark.read.schema(with_keys).option("basePath", base).parquet(f"{base}/unit=*/attempt=*")
+    data = spark.read.schema(with_keys).option("basePath", base).parquet(f"{base}/unit={key}/attempt=*")
     return data.join(chosen, ["unit", "attempt"], "left_semi").select(*[f.name for f in schema.fields])
