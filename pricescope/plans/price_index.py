@@ -7,6 +7,7 @@ from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricescope.operators import comparisons, index, inflation, outliers
 from pricescope.operators.index import POPULAR_MORE_THAN, IndexParts
@@ -14,6 +15,16 @@ from pricescope.session import output_root
 from pricescope.sources import dated, publish
 from pricescope.sources.tables import read_catalog, read_prices, read_stores
 
+# The table that ``refresh_late_snapshots`` keeps.
+DATED_SCORES = T.StructType(
+    [
+        T.StructField("upload_date", T.DateType()),
+        T.StructField("store_code", T.StringType()),
+        T.StructField("average_price_diff", T.DoubleType()),
+        T.StructField("popular_item_count", T.LongType()),
+    ]
+)
+
 
 def index_parts(
     spark: SparkSession,
@@ -210,7 +221,8 @@ def refresh_late_snapshots(
     is_new = F.col("received_at") >= F.lit(since)
     dates = prices.where("upload_date is not null").groupBy("upload_date").agg(F.bool_or(is_new).alias("touched")).collect()
     touched = [r["upload_date"] for r in dates if r["touched"]]
-    path = f"{output_dir or output_root(spark, tables_dir)}/store_scores"
+    output_dir = output_dir or output_root(spark, tables_dir)
+    path = f"{output_dir}/store_scores"
     held = set(dated.stored_dates(spark, path))
     rescored = touched + [r["upload_date"] for r in dates if not r["touched"] and r["upload_date"] not in held]
 
@@ -219,15 +231,20 @@ def refresh_late_snapshots(
 
     current = scored(prices.where(F.col("upload_date").isin(rescored)))
     if rescored:
-        dated.replace_dates(current, path, rescored)
+        dated.replace_dates(current.select(*DATED_SCORES.names), path, rescored)
     of_touched = F.col("upload_date").isin(touched)
     before = scored(prices.where(of_touched & ~is_new)).select("upload_date", "store_code", F.col("average_price_diff").alias("previous_diff"))
-    now = dated.read_dates(spark, path, current.schema).where(of_touched)
+    now = kept_scores(spark, output_dir).where(of_touched)
     return now.join(before, ["upload_date", "store_code"], "left").select(
         "upload_date", "store_code", "previous_diff", F.col("average_price_diff").alias("current_diff")
     )
 
 
+def kept_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The scores of every snapshot date that ``refresh_late_snapshots`` keeps under ``output_dir``."""
+    return dated.read_dates(spark, f"{output_dir}/store_scores", DATED_SCORES)
+
+
 def exclusion_impact(
     spark: SparkSession, tables_dir: str, excluded_chains: Sequence[str] = (), excluded_subchains: Sequence[str] = ()
 ) -> DataFrame:
