@@ -22,9 +22,11 @@ def _toward_smallest(edges: DataFrame, name: str) -> DataFrame:
     return edges.join(smallest, "node")
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)")).alias("hashes")).first()
-    return tuple(row)
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node of ``edges(node, other)`` hangs on one other node, which hangs on none itself."""
+    hangs, holds = F.struct(F.col("node").alias("end"), F.lit(1).alias("hangs")), F.struct(F.col("other").alias("end"), F.lit(0).alias("hangs"))
+    ends = edges.select(F.inline(F.array(hangs, holds))).groupBy("end").agg(F.sum("hangs").alias("hangs"), F.count("*").alias("n"))
+    return ends.where((F.col("hangs") > 1) | ((F.col("hangs") == 1) & (F.col("n") > 1))).isEmpty()
 
 
 def components(links: DataFrame, name: str = "components") -> DataFrame:
@@ -34,24 +36,19 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     out, and so are links with a null end. Works by turns of "large star" and
     "small star" steps: each hangs neighbours onto smaller nodes until every
     component is one star. The number of turns grows with the logarithm of
-    the longest path. Only a count and a checksum of the links reach the
-    driver, and each turn's links are written to the shared folder, so a lost
-    executor costs one turn at most.
+    the longest path, and links that form stars already need none. No link
+    reaches the driver, and each turn's links are written to the shared folder,
+    so a lost executor costs one turn at most.
     """
     edges = materialize(
         links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), name
     )
-    before = _fingerprint(edges)
-    while before[0]:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = _toward_smallest(both, name).where("other > node").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
         large = materialize(large.distinct(), name)
         small = _toward_smallest(large, name)
         small = small.select(F.explode(F.array("node", "other")).alias("node"), F.col("smallest").alias("other"))
         edges = materialize(small.where("node <> other").distinct(), name)
-        after = _fingerprint(edges)
-        if after == before:
-            break
-        before = after
     found = edges.select("node", F.col("other").alias("component"))
     return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())

@@ -211,9 +211,8 @@ def _joined(group: str, percent: int | None):
     return run
 
 
-def _links_left(members: DataFrame, links: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links among members of a bucket that the comparison with its smallest document left apart."""
-    groups = components(links, "near-groups").select(F.col("node").alias("doc_id"), "component")
+def _links_left(members: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links among members of a bucket that the comparison with its smallest document left in different ``groups``."""
     placed = members.join(groups, "doc_id", "left").select("band", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
     placed = materialize(placed, "near-placed")
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -254,9 +253,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     members = materialize(banded.join(materialize(buckets, "near-buckets"), "band"), "near-members")
     stars = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _confirmed(stars, docs, shingle_words, similar_percent)
-    links = links.unionByName(_links_left(members, links, firsts.select("doc_id", "sketch"), docs, shingle_words, similar_percent))
+    groups = components(links, "near-groups").select(F.col("node").alias("doc_id"), "component")
+    left = _links_left(members, groups, firsts.select("doc_id", "sketch"), docs, shingle_words, similar_percent)
+    # What the groups hold together already counts as one link for each document.
+    known = groups.select(F.col("component").alias("a"), F.col("doc_id").alias("b"))
     same = copies.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    groups = components(links.unionByName(same), "near-groups")
+    groups = components(known.unionByName(left).unionByName(same), "near-groups")
 
     found = signed.select("doc_id", "n_shingles").join(groups, signed.doc_id == groups.node, "left")
     component = F.coalesce("component", "doc_id")
