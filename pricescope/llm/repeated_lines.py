@@ -118,7 +118,7 @@ def _line_keys(min_chars: int):
     return run
 
 
-_ARRAYS = {"sizes": np.int64, "bits": np.uint64, "prints": np.uint32, "counts": np.uint8, "keepers": np.int64}
+_ARRAYS = {"sizes": np.int64, "bits": np.uint64, "prints": np.uint32, "counts": np.int64, "keepers": np.int64}
 
 
 def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +133,7 @@ def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "sizes": hashed.sizes,
                 "bits": hashed.bits,
                 "prints": (high[order] >> np.uint64(32)).astype(np.uint32),
-                "counts": np.minimum(own["n_docs"].to_numpy()[order], 255).astype(np.uint8),
+                "counts": own["n_docs"].to_numpy()[order],
                 "keepers": own["keeper"].to_numpy()[order],
             }
             binary = [pa.array([arrays[name].tobytes()], pa.binary()) for name in _ARRAYS]

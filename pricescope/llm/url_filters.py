@@ -21,6 +21,10 @@ from pricescope.session import materialize
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+# Query parameters that follow a reader around and leave the page the same.
+TRACKING = r"(?i)\A(?:utm_\w+|fbclid|gclid|dclid|msclkid|yclid|igshid|mc_cid|mc_eid)(?:=|\z)"
+
+
 @dataclass(frozen=True)
 class Rule:
     """``verdict`` (allow or block) for ``host``, its subdomains, and paths that start with ``path``."""
@@ -44,11 +48,22 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _query(url: Column) -> Column:
+    """The query with its question mark, or nothing."""
+    return F.regexp_extract(url, r"(?s)\A[^?#]*(\?[^#]*)", 1)
+
+
+def _page_query(url: Column) -> Column:
+    """The parts of the query that choose a page, in a fixed order; tracking parameters don't."""
+    parts = F.filter(F.split(F.regexp_replace(_query(url), r"\A\?", ""), "&"), lambda part: (part != "") & ~part.rlike(TRACKING))
+    return F.when(F.size(parts) > 0, F.concat(F.lit("?"), F.array_join(F.array_sort(parts), "&"))).otherwise("")
+
+
 def address(url: Column) -> Column:
-    """One spelling for the URLs that differ only in scheme, ``www.`` or ``m.``, query, fragment, last slash or ``.html``."""
+    """One spelling for the URLs that differ only in scheme, ``www.`` or ``m.``, tracking parameters, fragment, last slash or ``.html``."""
     host = F.regexp_replace(url_host(url), r"\A(?:www|m)\.", "")
     path = F.regexp_replace(url_path(url), r"(?:/index)?(?:\.html?)?/*\z", "")
-    return F.when(host != "", F.concat(host, path))
+    return F.when(host != "", F.concat(host, path, _page_query(url)))
 
 
 def _resolved(url: Column, target: Column) -> Column:
@@ -62,7 +77,8 @@ def _resolved(url: Column, target: Column) -> Column:
         return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
 
     parts = F.aggregate(F.split(F.regexp_replace(full, r"\A/", ""), "/"), F.array().cast("array<string>"), step)
-    inside = F.concat(F.lit("http://"), url_host(url), F.lit("/"), F.array_join(parts, "/"))
+    query = F.when(F.regexp_extract(target, r"(?s)\A[^#]*", 0) == "", _query(url)).otherwise(_query(target))
+    inside = F.concat(F.lit("http://"), url_host(url), F.lit("/"), F.array_join(parts, "/"), query)
     return F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target)).otherwise(inside)
 
 

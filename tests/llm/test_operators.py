@@ -86,6 +86,12 @@ def test_repeated_lines(docs, texts):
     assert got == plain.without_lines(texts)
 
 
+@pytest.mark.parametrize("min_docs, dropped", [(300, 399), (401, 0)])
+def test_lines_in_very_many_documents(spark, min_docs, dropped):
+    docs = spark.createDataFrame([(i, "this line stands everywhere") for i in range(400)], "doc_id long, text string")
+    assert without_repeated_lines(docs, min_docs=min_docs).agg({"n_dropped": "sum"}).first()[0] == dropped
+
+
 def test_shards(docs, texts):
     rows = shuffled_shards(docs, 4, bucket_bytes=2000).collect()
     assert {r.doc_id: r.text for r in rows} == texts and len(rows) == len(texts)
