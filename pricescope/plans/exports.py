@@ -15,7 +15,7 @@ from pricescope.operators import stores
 from pricescope.operators.index import POPULAR_MORE_THAN, attach_store_fields, market_averages, pair_gaps, store_scores
 from pricescope.plans.price_index import index_parts
 from pricescope.schemas import SCORE_COLUMNS, STORE_DIRECTORY
-from pricescope.session import output_root
+from pricescope.session import materialize, output_root
 from pricescope.sources import documents, geojson, publish
 from pricescope.sources.tables import read_catalog, read_chain_logos, read_prices, read_stores
 
@@ -244,6 +244,7 @@ def publish_snapshot(
     index = spark.read.parquet(f"{folder}/scores")
     features = store_features(index)
     write_store_geojson(features, f"{folder}/geojson")
+    report_rejects(exportable(index)[1], folder, "store_code", "store")
     price_list = _stored_price_list(spark, tables_dir, parts, averages, folder)
     headers = _write_documents(spark, tables_dir, price_list, folder)
     publish.commit(spark, root, rid)
@@ -259,8 +260,10 @@ def publish_snapshot(
 
 
 def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The marker layer of the store map: every exportable store the default filter shows."""
-    index = index_parts(spark, tables_dir).store_index()
-    scored = read_stores(spark, tables_dir).join(index.select("store_code"), "store_code", "left_semi")
-    logos = stores.resolve_chains(scored, read_chain_logos(spark, tables_dir))
+    """The marker layer of the store map: every exportable store the default filter shows.
+
+    The scores are stored once and read for features, filter and logos.
+    """
+    index = materialize(index_parts(spark, tables_dir).store_index(), "marker-scores")
+    logos = stores.resolve_chains(index, read_chain_logos(spark, tables_dir))
     return stores.map_markers(store_features(index), stores.filter_stores(index), logos)

@@ -144,11 +144,10 @@ def coordinate_rejects(spark: SparkSession, tables_dir: str, zero_is_missing: bo
 def store_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail view of each scored store: logo, score text and band.
 
-    Logos are resolved for the scored stores only.
+    The scores are stored once and read for both the logos and the text.
     """
-    index = scores(spark, tables_dir)
-    scored = read_stores(spark, tables_dir).join(index.select("store_code"), "store_code", "left_semi")
-    return stores.store_report(index, stores.resolve_chains(scored, read_chain_logos(spark, tables_dir)))
+    index = materialize(scores(spark, tables_dir).select("store_code", "chainname", "average_price_diff"), "report-scores")
+    return stores.store_report(index, stores.resolve_chains(index, read_chain_logos(spark, tables_dir)))
 
 
 def cluster_stores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricescope.operators import items, stores
@@ -71,7 +72,7 @@ def test_large_group_is_numbered_across_tasks(spark):
     df = spark.createDataFrame(rows, "store_code string, itemcode long, price double, price_diff_pct double, itemname string")
     from pricescope.operators.ranking import positions_within
 
-    got = positions_within(df, "store_code", [F.col("price"), F.col("itemcode")], partitions=16, max_group_rows=100).collect()
+    got = positions_within(df, "store_code", [F.col("price"), F.col("itemcode")], partitions=16).collect()
     big = sorted((r["position"], r["price"], r["itemcode"]) for r in got if r["store_code"] == "big")
     assert [p for p, _, _ in big] == list(range(1, 5001))
     assert [(pr, ic) for _, pr, ic in big] == sorted((float(i % 97), i) for i in range(5000))
@@ -234,8 +235,9 @@ def test_split_numbering_of_large_stores_equals_window_numbering(spark, by):
     tables = scale_dir("sf0.01")
     price_list = price_lists.store_price_list(spark, tables)
     cols = ["store_code", "position", "itemcode", "price"]
-    whole = items.sort_items(price_list, by).select(*cols).collect()
-    split = items.sort_items(price_list, by, max_group_rows=300).select(*cols).collect()
+    window = Window.partitionBy("store_code").orderBy(items.sort_key(by), "itemcode", "price")
+    whole = price_list.withColumn("position", F.row_number().over(window)).select(*cols).collect()
+    split = items.sort_items(price_list, by, partitions=40).select(*cols).collect()
     sizes = price_list.groupBy("store_code").count()
     assert sizes.filter("count > 300").count() > 1
     assert sorted(map(tuple, whole)) == sorted(map(tuple, split))
