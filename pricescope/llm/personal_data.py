@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 60
+# Matches of a text that are placed together.
+SLICE = 256
+_SPANS = "array<struct<start:int,end:int,match:string,before:string>>"
 
 
 # Characters of an account number (IBAN) by the country code it starts with.
@@ -82,13 +85,17 @@ KINDS = [
         "national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"),
         0.3, r"\bssn\b|social security|national id|tax id", False,
     ),
+    Kind(
+        "secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+", lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"),
+        0.3, r"token|secret|passw|api.?key|access.?key|private.?key|bearer", False,
+    ),
 ]
 
 
 def _spans(order: int, kind: Kind) -> Column:
     """Confirmed matches of a kind with their positions in characters, the end exclusive."""
     matches = F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0))
-    empty = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
+    empty = F.array().cast(_SPANS)
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
@@ -101,7 +108,21 @@ def _spans(order: int, kind: Kind) -> Column:
     def placed(found: Column) -> Column:
         gaps = F.slice(F.split("text", kind.pattern, -1), F.lit(1), F.size(found))
         pairs = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), empty.alias("found")), step, lambda state: state["found"])
+        return F.transform(F.array(pairs), folded)[0]
+
+    def folded(pairs: Column) -> Column:
+        """Spans of all pairs. Each step copies the spans found so far, so they are gathered slice by slice."""
+        begins = F.sequence(F.lit(1), F.size(pairs), F.lit(SLICE))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{_SPANS}>").alias("found"))
+        return F.flatten(F.aggregate(begins, start, lambda state, begin: sliced(state, F.slice(pairs, begin, F.lit(SLICE))), lambda state: state["found"]))
+
+    def sliced(state: Column, pairs: Column) -> Column:
+        begun = F.struct(state["at"].alias("at"), state["tail"].alias("tail"), empty.alias("found"))
+
+        def added(own: Column) -> Column:
+            return F.struct(own["at"].alias("at"), own["tail"].alias("tail"), F.concat(state["found"], F.array(own["found"])).alias("found"))
+
+        return F.aggregate(pairs, begun, step, added)
 
     def scored(span: Column) -> Column:
         near = span["before"].rlike(f"(?i){kind.context}")
