@@ -70,7 +70,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and the verdict of its own and its source's rules."""
-    return quality_verdicts(_read(spark, tables_dir, "documents")).select("doc_id", *MEASURES, "base_failed", "kept", "host_failure_rate")
+    return quality_verdicts(_read(spark, tables_dir, "documents")).select("doc_id", *MEASURES, "base_failed", "kept", "host_failure_rate", "host_slack")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

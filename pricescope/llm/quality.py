@@ -4,9 +4,9 @@ Each text is measured once. Hard rules reject a document by itself. Softer
 rules only count against its host: failures are added up for each host and
 their rate is drawn toward the rate of all hosts by a beta prior fitted to the
 hosts, so that a host with three documents is not judged like one with three
-million. The soft rules then reject documents too, but a host that fails less
-often than the prior expects gets slack: its soft limits are wider by as much.
-Documents that pass every rule are kept whatever their host.
+million. The soft rules then reject documents too, and the host's rate decides how
+strictly: a host that fails less often than the prior expects gets wider limits,
+one that fails more often gets tighter ones.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ MAX_REPEAT_PERCENT = 30
 MAX_SYMBOL_PERCENT = 20
 MAX_DUPLICATE_LINES = 3
 WORD_CHARS = (2, 12)
+# The worst hosts get this part of what the soft rules allow others.
+TIGHTEST = 0.5
 
 _LINE = byte_table([0x0A])
 _SYMBOL = ~byte_table(b"#*$%&|<>")
@@ -82,14 +84,18 @@ def hard_failure() -> Column:
 
 
 def soft_failure(slack: Column | None = None) -> Column:
-    """Many symbols, repeated lines, or words of an unusual length; ``slack`` widens each limit by a factor."""
+    """Many symbols, repeated lines, or words of an unusual length; ``slack`` multiplies each limit.
+
+    Word lengths are a matter of the language, so a slack below 1 leaves their limits alone.
+    """
     slack = F.lit(1) if slack is None else slack
+    wider = F.greatest(slack, F.lit(1))
     words = F.greatest("n_words", F.lit(1))
     shortest, longest = WORD_CHARS
     return (
         (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * words * slack)
-        | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * slack)
-        | ~(F.col("word_chars") / words).between(shortest / slack, longest * slack)
+        | (F.col("n_dup_lines") > F.round(MAX_DUPLICATE_LINES * slack))
+        | ~(F.col("word_chars") / words).between(shortest / wider, longest * wider)
     )
 
 
@@ -99,7 +105,8 @@ def host_rates(measured: DataFrame) -> DataFrame:
     The prior is a beta distribution with the mean and the variance of the
     rates over all hosts (method of moments, less what chance alone adds). The
     slack says how many times less often than the prior's mean a host fails; it
-    is 1 for hosts that fail as often or more.
+    is below 1, but at least ``TIGHTEST``, for hosts that surely fail more
+    often: two standard deviations below their expected rate they still do.
     """
     hosts = materialize(
         measured.groupBy("host").agg(F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed")), "host-counts"
@@ -111,7 +118,9 @@ def host_rates(measured: DataFrame) -> DataFrame:
     between = max(((spread or 0.0) - mean * (1 - mean) * chance) / (1 - chance), 1e-6)
     weight = max(mean * (1 - mean) / between - 1, 1.0)
     expected = (F.col("n_failed") + weight * mean) / (F.col("n_docs") + weight)
-    return hosts.withColumns({"failure_rate": expected, "slack": F.greatest(F.lit(1.0), mean / expected)})
+    surely = expected - 2 * F.sqrt(expected * (1 - expected) / (F.col("n_docs") + weight + 1))
+    slack = F.when(surely > mean, F.greatest(F.lit(TIGHTEST), mean / surely)).otherwise(F.greatest(F.lit(1.0), mean / expected))
+    return hosts.withColumns({"failure_rate": expected, "slack": slack})
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -119,7 +128,8 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
 
     Returns for each input row ``doc_id``, ``host``, the measures ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``,
-    ``base_failed`` (a hard rule fails), ``host_failure_rate`` and ``kept``. A
+    ``base_failed`` (a hard rule fails), ``host_failure_rate``, ``host_slack``, by
+    which the host's soft limits are multiplied, and ``kept``. A
     null or empty text has no words and fails. Rows without a host are one
     host of their own.
     """
@@ -128,7 +138,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     measured = materialize(rows.mapInArrow(_measured, schema), "quality-measures")
     measured = measured.withColumns({"base_failed": hard_failure(), "soft_failed": soft_failure()})
     rates = host_rates(measured.select("host", (F.col("base_failed") | F.col("soft_failed")).alias("failed")))
-    rates = rates.select(F.col("host").alias("rated"), F.col("failure_rate").alias("host_failure_rate"), "slack")
+    rates = rates.select(F.col("host").alias("rated"), F.col("failure_rate").alias("host_failure_rate"), F.col("slack").alias("host_slack"))
     judged = measured.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left")
-    kept = ~F.col("base_failed") & ~soft_failure(F.col("slack"))
-    return judged.select("doc_id", "host", *MEASURES, "base_failed", "host_failure_rate", kept.alias("kept"))
+    kept = ~F.col("base_failed") & ~soft_failure(F.col("host_slack"))
+    return judged.select("doc_id", "host", *MEASURES, "base_failed", "host_failure_rate", "host_slack", kept.alias("kept"))

@@ -153,6 +153,16 @@ def test_quality_rejects_soft_failures_at_ordinary_rates(spark):
     assert {key for key, kept in got.items() if not kept} == {key for key, text, _ in rows if text == noisy} | {9999}
 
 
+def test_quality_is_stricter_with_bad_hosts(spark):
+    words = [f"word{i}" for i in range(40)]
+    good, noisy, passable = (" ".join([f"#{w}" for w in words[:n]] + words[n:]) for n in (0, 40, 6))
+    hosts = {f"usual{h}": [noisy] * 10 + [good] * 90 for h in range(12)} | {"bad": [noisy] * 90 + [good] * 10, "small": [noisy]}
+    rows = [(None, text, host) for host, texts in hosts.items() for text in texts]
+    rows += [(1, passable, "usual3"), (2, passable, "bad"), (3, passable, "small"), (4, good, "bad")]
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("doc_id is not null")
+    assert {r.doc_id: r.kept for r in got.collect()} == {1: True, 2: False, 3: True, 4: True}
+
+
 def test_languages(spark):
     rng = random.Random(1)
     parts = {"xx": ["ka", "lo", "mi", "tu"], "yy": ["schö", "rün", "pfa", "eß"]}
