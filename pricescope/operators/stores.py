@@ -21,6 +21,8 @@ DEFAULT_LOGO = "logos/default.png"
 PLACEHOLDER = "לא זמין"
 # The map's default score cap: stores scoring above it, or unscored, are hidden.
 DEFAULT_MAX_DIFF = 20.0
+# Fields that a store search looks into.
+SEARCHED = ("store_name", "chainname", "subchainname", "address", "city")
 
 
 def chain_matches(names: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -108,6 +110,23 @@ def find_store(scores: DataFrame, store_id: str) -> DataFrame:
     return scores.filter(map_id() == F.lit(str(store_id))).orderBy("store_code").limit(1)
 
 
+def _folded(text: F.Column) -> F.Column:
+    """Lower-case text without vowel points and accents that are characters of their own."""
+    return F.regexp_replace(F.lower(text), r"\p{Mn}", "")
+
+
+def search_stores(scores: DataFrame, term: str, fields: Sequence[str] = SEARCHED) -> DataFrame:
+    """The stores of which every word of ``term`` is part of some field.
+
+    Words may come in any order and match different fields. Case and vowel
+    points do not matter, and no character has a special meaning. A term
+    without words keeps every store.
+    """
+    words = F.filter(F.split(_folded(F.lit(term)), r"(?U)\s+"), lambda word: word != "")
+    texts = F.array_compact(F.array(*[_folded(F.col(c)) for c in fields]))
+    return scores.where(F.forall(words, lambda word: F.exists(texts, lambda text: F.contains(text, word))))
+
+
 def facet_values(scores: DataFrame, columns: tuple[str, ...] = ("chainname", "city")) -> DataFrame:
     """Distinct non-empty values of each facet column, numbered in code point order."""
     long = scores.unpivot([], list(columns), "column_name", "value")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricescope.functions.cleaning import sanitize_for_json
 from pricescope.functions.geo import finite
 from pricescope.operators import items as item_ops
-from pricescope.operators import stores
+from pricescope.operators import geo, stores
 from pricescope.operators.index import POPULAR_MORE_THAN, attach_store_fields, market_averages, pair_gaps, store_scores
 from pricescope.plans.price_index import index_parts
 from pricescope.schemas import SCORE_COLUMNS, STORE_DIRECTORY
@@ -131,6 +131,31 @@ def sharded_store_geojson(
     return with_shard.select("shard", *FEATURE_COLUMNS)
 
 
+def price_heatmap(
+    spark: SparkSession,
+    tables_dir: str,
+    radius_km: float = geo.HEAT_RADIUS_KM,
+    upload_date: date | str | None = None,
+    output_dir: str | None = None,
+    shards: int = 1,
+) -> DataFrame:
+    """Publish how cheap or dear each neighbourhood is, as a point collection of grid cells for the map's heat layer.
+
+    Stores beyond 85 degrees north or south, where the map ends, are left out.
+    """
+    parts = index_parts(spark, tables_dir, upload_date)
+    root = f"{output_dir or output_root(spark, tables_dir)}/price_heatmap"
+    rid, folder = publish.new_run(root)
+    placed = exportable(parts.store_index())[0].where(F.col("latitude").between(-85, 85) & F.col("longitude").between(-180, 180))
+    geo.price_heatmap(placed, radius_km).write.mode("errorifexists").parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
+    ordered = cells.withColumn("cell", F.format_string("%d/%d", "cell_y", "cell_x"))
+    features = geojson.prepare_features(ordered, ["cell_x", "cell_y", "store_count", "heat"])
+    geojson.write_collections(features, f"{folder}/geojson", shards=shards, order_by="cell")
+    publish.commit(spark, root, rid)
+    return cells
+
+
 def read_geojson_stores(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the score collection, then load it back into store rows."""
     scores_to_geojson(spark, tables_dir, output_dir=output_dir, report_dropped=False)

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricescope.functions.bands import ITEM_TOLERANCE
-from pricescope.operators import comparisons, items
+from pricescope.operators import comparisons, items, outliers, packs
 from pricescope.operators.index import resolve_snapshot, snapshot_prices
 from pricescope.plans.exports import price_list_parts
+from pricescope.plans.price_index import index_parts
 from pricescope.sources.tables import read_catalog, read_prices, read_stores
 
 
@@ -62,3 +63,15 @@ def compare_stores(
         store_a = store_a if store_a is not None else others.pop(0)
         store_b = store_b if store_b is not None else others.pop(0)
     return comparisons.compare_stores(listed, items.catalog_attributes(read_catalog(spark, tables_dir)), store_a, store_b)
+
+
+def cheaper_equivalents(
+    spark: SparkSession, tables_dir: str, factor: float = outliers.FACTOR, upload_date: date | str | None = None
+) -> DataFrame:
+    """Popular products by price per kilogram, litre or piece, with the cheapest pack or make of the same thing.
+
+    Prices that look like typing errors are left out.
+    """
+    parts = index_parts(spark, tables_dir, upload_date)
+    prices = outliers.usual_prices(parts.eligible, parts.averages, factor)
+    return packs.cheaper_equivalents(prices, items.catalog_attributes(read_catalog(spark, tables_dir)))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricescope.functions.bands import STORE_CUTS
-from pricescope.operators import geo, nearest, stores
+from pricescope.operators import geo, nearest, outliers, savings, stores
 from pricescope.operators.index import POPULAR_MORE_THAN, store_index_by_date
 from pricescope.plans.exports import exportable
-from pricescope.plans.price_index import scores
+from pricescope.plans.price_index import index_parts, scores
 from pricescope.session import materialize
 from pricescope.sources.tables import read_catalog, read_chain_logos, read_prices, read_stores
 
@@ -31,10 +31,34 @@ def store_details(spark: SparkSession, tables_dir: str, placeholder: str = store
     return stores.store_details(scores(spark, tables_dir), placeholder)
 
 
+def _placed(index: DataFrame) -> DataFrame:
+    """The scored stores that have a place on the globe."""
+    return exportable(index)[0].where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+
+
+def two_store_savings(
+    spark: SparkSession, tables_dir: str, radius_km: float = savings.RADIUS_KM, factor: float = outliers.FACTOR
+) -> DataFrame:
+    """For every store on the map, the nearby second store that saves most when each product is bought where it is cheaper.
+
+    A store's price is the lowest of the snapshot; prices that look like typing errors are left out.
+    """
+    parts = index_parts(spark, tables_dir)
+    prices = outliers.usual_prices(parts.eligible, parts.averages, factor).groupBy("store_code", "itemcode").agg(F.min("itemprice").alias("itemprice"))
+    placed = materialize(_placed(parts.store_index()).select("store_code", "latitude", "longitude"), "savings-stores")
+    return savings.two_store_savings(materialize(prices, "savings-prices"), placed, radius_km)
+
+
+def search_stores(spark: SparkSession, tables_dir: str, term: str = "מרקט נוה") -> DataFrame:
+    """The scored stores whose name, chain, address or city holds every word of ``term``."""
+    return stores.search_stores(scores(spark, tables_dir), term).select(
+        "store_code", "store_name", "chainname", "address", "city", "average_price_diff"
+    )
+
+
 def nearest_cheaper_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every store on the map, the nearest store that is cheaper, and how far away it is."""
-    placed = exportable(scores(spark, tables_dir))[0]
-    placed = placed.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    placed = _placed(scores(spark, tables_dir))
     # The search reads the stores once for each size of its grid.
     return nearest.nearest_cheaper_store(materialize(placed.select("store_code", "latitude", "longitude", "average_price_diff"), "placed-stores"))
 

@@ -2,13 +2,13 @@
 
 import pytest
 
-from pricescope.plans import diagnostics, exports, ingest, price_index, price_lists, reference_sql, reference_sql_names, store_map
+from pricescope.plans import diagnostics, exports, ingest, price_history, price_index, price_lists, reference_sql, reference_sql_names, store_map
 from tests.conftest import assert_same_rows, duck, scale_dir
 
 JOBS = {
     "sanitize_for_json": exports.sanitize_store_directory,
 }
-for module in (price_index, diagnostics, store_map, price_lists, exports, ingest):
+for module in (price_index, diagnostics, store_map, price_lists, exports, ingest, price_history):
     for name in reference_sql_names():
         if name not in JOBS and hasattr(module, name):
             JOBS[name] = getattr(module, name)
