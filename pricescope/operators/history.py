@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 PAIR = ["store_code", "itemcode"]
 
 
+def _usable(prices: DataFrame) -> DataFrame:
+    return prices.where("store_code is not null and itemcode is not null and upload_date is not null and itemprice > 0")
+
+
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """The latest row of each store and product: by date, then by arrival, and of several such rows the lowest price.
+
+    The same rows play no part as in ``daily_prices``. The columns are those of the price table.
+    """
+    latest = F.max(F.struct("upload_date", "received_at", (-F.col("itemprice")).alias("negative"))).alias("latest")
+    return _usable(prices).groupBy(*PAIR).agg(latest).select(
+        *PAIR, (-F.col("latest.negative")).cast("decimal(12,2)").alias("itemprice"), "latest.upload_date", "latest.received_at"
+    )
+
+
 def daily_prices(prices: DataFrame) -> DataFrame:
     """One price for each store, product and date: the row received last, and of several such rows the lowest price.
 
     Rows without a store, product or date, or without a price above 0, play no part.
     """
-    usable = prices.where("store_code is not null and itemcode is not null and upload_date is not null and itemprice > 0")
     latest = F.max(F.struct("received_at", (-F.col("itemprice")).alias("negative"))).alias("latest")
-    return usable.groupBy(*PAIR, "upload_date").agg(latest).select(
+    return _usable(prices).groupBy(*PAIR, "upload_date").agg(latest).select(
         *PAIR, "upload_date", (-F.col("latest.negative")).cast("decimal(12,2)").alias("itemprice")
     )
 

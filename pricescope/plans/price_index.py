@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricescope.operators import comparisons, index, inflation, outliers
+from pricescope.operators import comparisons, index, inflation, outliers, price_levels
 from pricescope.operators.index import POPULAR_MORE_THAN, IndexParts
 from pricescope.session import output_root
 from pricescope.sources import dated, publish
@@ -277,6 +277,18 @@ def price_outliers(
     return outliers.price_outliers(parts.eligible, parts.averages, factor)
 
 
+def like_for_like_index(
+    spark: SparkSession,
+    tables_dir: str,
+    factor: float = outliers.FACTOR,
+    upload_date: date | str | None = None,
+    more_than: int = POPULAR_MORE_THAN,
+) -> DataFrame:
+    """Store price levels on one snapshot, corrected for which products each store sells and without outliers."""
+    parts = index_parts(spark, tables_dir, upload_date, more_than)
+    return price_levels.like_for_like_index(outliers.usual_prices(parts.eligible, parts.averages, factor))
+
+
 def price_inflation_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How shelf prices moved from one snapshot date to the next, as a chained index that starts at 100."""
     return inflation.price_inflation_index(index.pairs_by_date(read_prices(spark, tables_dir), read_stores(spark, tables_dir)))

@@ -1,6 +1,6 @@
 """Streaming jobs over price rows arriving as files in a landing folder.
 
-All three keep their progress in a checkpoint folder, so a stopped job
+All of them keep their progress in a checkpoint folder, so a stopped job
 resumes where it left off: Spark replays a batch whose output was not
 committed, and every output is written so that a replay adds nothing twice.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pricescope.operators.history import latest_prices
 from pricescope.operators.index import POPULAR_MORE_THAN, eligible_stores, pair_totals, scores_from_pairs
 from pricescope.operators.quality import split_uploads
 from pricescope.schemas import PRICE_SNAPSHOTS
@@ -196,3 +197,75 @@ def start_store_index(
 def read_store_index(spark: SparkSession, publish_dir: str) -> DataFrame:
     """The newest published live store index, without its snapshot date."""
     return publish.read_latest(spark, publish_dir, "scores").drop("snapshot_date")
+
+
+def _current_parts(spark: SparkSession, publish_dir: str) -> list[str]:
+    """The runs whose rows together make up the newest published prices."""
+    if publish.latest_run(spark, publish_dir) is None:
+        return []
+    return sorted(r["part"] for r in publish.read_latest(spark, publish_dir, "parts").collect())
+
+
+def _read_parts(spark: SparkSession, publish_dir: str, parts: list[str]) -> DataFrame:
+    paths = [f"{publish.run_path(publish_dir, part)}/prices" for part in parts]
+    return spark.read.schema(PRICE_SNAPSHOTS).parquet(*paths)
+
+
+def current_prices_updater(publish_dir: str, merge_after: int = 8) -> Callable[[DataFrame, int], None]:
+    """The per-batch step of the current prices.
+
+    A batch is reduced to its own latest prices and published beside those of
+    the batches before, so it costs what it holds and not what the table holds.
+    Once ``merge_after`` such parts stand side by side, they are merged into one.
+    Taking the latest row twice changes nothing, so a replayed batch does no harm.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = publish.latest_run(spark, publish_dir)
+        parts = _current_parts(spark, publish_dir)
+        rows = batch.select(*CURATED_COLUMNS)
+        if len(parts) >= merge_after:
+            rows = rows.unionByName(_read_parts(spark, publish_dir, parts))
+            parts = []
+        # Versions are counted, so that the newest is found whatever a restarted job's clock or batch number says.
+        version = 0 if newest is None else int(newest.split("-")[0]) + 1
+        rid = f"{version:012d}-{run_id()}"
+        folder = publish.run_path(publish_dir, rid)
+        latest_prices(rows).write.mode("errorifexists").parquet(f"{folder}/prices")
+        listed = spark.createDataFrame([(part,) for part in [*parts, rid]], "part string")
+        listed.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/parts")
+        publish.commit(spark, publish_dir, rid)
+
+    return update
+
+
+def start_current_prices(
+    spark: SparkSession,
+    source_dir: str,
+    publish_dir: str,
+    checkpoint_dir: str,
+    merge_after: int = 8,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Keep the latest known price of every product in every store current while rows stream in.
+
+    A late row for an older date never replaces a newer price, and no row is too
+    late. The last complete table stays readable while a batch is applied.
+    """
+    writer = (
+        price_stream(spark, source_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(current_prices_updater(publish_dir, merge_after))
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _with_trigger(writer, available_now).start()
+
+
+def read_current_prices(spark: SparkSession, publish_dir: str) -> DataFrame:
+    """The newest published current prices, one row for each store and product."""
+    parts = _current_parts(spark, publish_dir)
+    if not parts:
+        return spark.createDataFrame([], PRICE_SNAPSHOTS)
+    rows = _read_parts(spark, publish_dir, parts)
+    return rows if len(parts) == 1 else latest_prices(rows)

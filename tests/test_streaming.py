@@ -100,3 +100,34 @@ def test_replayed_or_interrupted_batches_count_once(spark, scratch):
     dated = first.unionByName(second).filter("upload_date IS NOT NULL AND itemprice > 0")
     eligible = dated.join(stores.select("store_code"), "store_code", "left_semi")
     assert rows == eligible.count() == 24 + 1
+
+
+def test_current_prices_whatever_the_order(spark, scratch):
+    """The newest date wins over the latest arrival; replays, restarts and merged parts change nothing."""
+    batches = _batches(spark)
+    everything = [tuple(r) for batch in batches for r in batch.collect()]
+    expected = {}
+    for store, item, price, day, received in everything:
+        if None not in (store, item, price, day) and price > 0:
+            rank = (day, received, -price)
+            expected[store, item] = max(expected.get((store, item), rank), rank)
+    expected = [(*pair, -negative, day, received) for pair, (day, received, negative) in expected.items()]
+    for name, order in (("forward", (0, 1, 1, 2)), ("backward", (2, 1, 0, 2))):
+        update = jobs.current_prices_updater(f"{scratch}/{name}", merge_after=2)
+        for i, part in enumerate(order):
+            update(batches[part], i)
+        assert normalized(jobs.read_current_prices(spark, f"{scratch}/{name}").collect()) == normalized(expected)
+
+
+def test_current_prices_resume_and_stay_readable(spark, scratch):
+    first, second, third = _batches(spark)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    assert jobs.read_current_prices(spark, f"{out}/prices").count() == 0
+    for i, batch in enumerate((first, second)):
+        _land(batch, landing, i)
+        jobs.start_current_prices(spark, f"{landing}/*", f"{out}/prices", f"{out}/ckpt", available_now=True).awaitTermination()
+    before = normalized(jobs.read_current_prices(spark, f"{out}/prices").collect())
+    assert len(before) == 24
+    # A run that stopped before its commit marker was written.
+    third.write.parquet(f"{out}/prices/run=000000000009-stopped/prices")
+    assert normalized(jobs.read_current_prices(spark, f"{out}/prices").collect()) == before
