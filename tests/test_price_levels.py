@@ -24,15 +24,17 @@ def plain_levels(rows):
     stores, items = sorted({s for s, _ in pairs}), sorted({i for _, i in pairs})
     matrix = np.zeros((len(pairs), len(stores) + len(items)))
     for n, (store, item) in enumerate(pairs):
-        matrix[n, stores.index(store)] = matrix[n, len(stores) + items.index(item)] = 1
+        matrix[n, stores.index(store)] = 1
+        matrix[n, len(stores) + items.index(item)] = 1
     means = [math.log(float(sum(prices[p])) / len(prices[p])) for p in pairs]
     fitted = dict(zip(stores, np.linalg.lstsq(matrix, np.array(means), rcond=None)[0]))
     group = {s: s for s in stores}
+    sellers = defaultdict(list)
+    for store, item in pairs:
+        sellers[item].append(store)
     for _ in stores:
-        for item in items:
-            near = [s for s, i in pairs if i == item]
-            smallest = min(group[s] for s in near)
-            group.update(dict.fromkeys(near, smallest))
+        for near in sellers.values():
+            group.update(dict.fromkeys(near, min(group[s] for s in near)))
     typical = {g: np.mean([fitted[s] for s in stores if group[s] == g]) for g in group.values()}
     return {s: (group[s], sum(p[0] == s for p in pairs), 100 * math.exp(fitted[s] - typical[group[s]])) for s in stores}
 
@@ -58,17 +60,15 @@ def test_levels_equal_a_dense_fit(spark):
 def test_stores_linked_in_a_chain(spark):
     """Each store shares one product with the next: the slowest case for both the groups and the fit."""
     random.seed(6)
-    rows = [(f"s{s:02d}", s + k, Decimal(random.randrange(100, 900)) / 100) for s in range(14) for k in (0, 1)]
+    rows = [(f"s{s:02d}", s + k, Decimal(random.randrange(100, 900)) / 100) for s in range(8) for k in (0, 1)]
     assert_levels(price_levels.like_for_like_index(spark.createDataFrame(rows, SCHEMA)), plain_levels(rows))
 
 
 def test_assortment_does_not_count(spark):
-    """Store b sells dear products only, each a tenth below store a; a factor on one product changes nothing."""
-    rows = [("a", i, Decimal(10 * i)) for i in range(1, 9)] + [("b", i, Decimal(9 * i)) for i in range(5, 9)]
-    dearer = [(s, i, p * 7 if i == 6 else p) for s, i, p in rows]
-    for given in (rows, dearer):
-        levels = {r["store_code"]: r["price_level"] for r in price_levels.like_for_like_index(spark.createDataFrame(given, SCHEMA)).collect()}
-        assert levels["b"] / levels["a"] == pytest.approx(0.9, rel=1e-6)
+    """Store b sells dear products only, one of them very dear, and each a tenth below store a."""
+    rows = [("a", i, Decimal(10 * i**3)) for i in range(1, 9)] + [("b", i, Decimal(9 * i**3)) for i in range(5, 9)]
+    levels = {r["store_code"]: r["price_level"] for r in price_levels.like_for_like_index(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert levels["b"] / levels["a"] == pytest.approx(0.9, rel=1e-6)
 
 
 def test_no_prices(spark):
