@@ -189,3 +189,18 @@ def test_point_features_round_trip(spark, scratch):
     props = spark.createDataFrame([], "store_code string, score double, n long").schema
     back = geojson.read_geojson(spark, f"{scratch}/g", props)
     assert sorted(map(tuple, back.collect())) == [(34.75, 31.5, "a", 1.25, 3), (35.0, 32.0, "b", None, None)]
+
+
+def test_one_collection_is_read_by_many_tasks(spark, scratch):
+    """Every feature of a made-up collection comes back once, also where its file is split within a line."""
+    stores = spark.range(500).selectExpr("concat('s', id) as store_code", "32.0 as latitude", "id / 7 as longitude", "concat('\u2028,', id) as name")
+    geojson.write_geojson(stores, f"{scratch}/g")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "8k")
+    try:
+        back = geojson.read_geojson(spark, f"{scratch}/g", stores.select("store_code", "name").schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        assert normalized(back.collect()) == normalized(stores.selectExpr("longitude", "double(latitude)", "store_code", "name").collect())
+    finally:
+        spark.conf.set(setting, before)
