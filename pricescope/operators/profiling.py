@@ -8,6 +8,7 @@ scanning the price table again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from pricescope.operators.index import IndexParts, average_price, catalogued, pair_gaps, popular_products
 
-
 def latest_snapshot(prices: DataFrame) -> DataFrame:
     """One row: the greatest non-null ``upload_date`` (NULL for an empty or undated table)."""
     return prices.agg(F.max("upload_date").alias("latest_date"))
@@ -58,16 +58,21 @@ def coverage_profile(parts: IndexParts, thresholds: tuple[int, int] = (5, 3)) ->
 
 
 def approx_store_counts(parts: IndexParts, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct eligible stores per product from HyperLogLog++ sketches.
+    """Estimated distinct eligible stores per product from HyperLogLog sketches.
 
-    Each task merges its rows into one small sketch per product before the
-    shuffle, so a hot store or product costs no more than any other. With a
-    relative standard deviation of 1%, a 5% error is five deviations away.
+    Each task merges its rows into one sketch per product before the shuffle,
+    so a hot store or product costs no more than any other. A sketch holds no
+    more than the stores it has seen until they are many, and a task works on
+    few of them at once, so memory does not grow with the number of products.
+    With a relative standard deviation of 1%, a 5% error is five deviations away.
     """
+    precision = math.ceil(2 * math.log2(1.04 / rsd))
+    # Hashes, because a sketch leaves out empty text.
+    sketch = F.hll_sketch_agg(F.xxhash64("store_code"), precision)
     return (
         parts.eligible.filter(F.col("itemcode").isNotNull())
         .groupBy("itemcode")
-        .agg(F.approx_count_distinct("store_code", rsd).cast("double").alias("approx_store_count"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_store_count"))
     )
 
 
