@@ -247,8 +247,9 @@ def test_store_estimates_are_exact_until_stores_are_many(spark):
     """Sketches hold single stores until they are many, so they stay small. All rows are made up."""
     from types import SimpleNamespace
 
-    from pricescope.operators.profiling import approx_store_counts
+    from pricescope.operators.profiling import approx_coverage_profile, approx_store_counts
 
     rows = spark.range(1, 21).selectExpr("id as itemcode", "explode(sequence(1, id * 50)) as n").selectExpr("itemcode", "concat('s', n) as store_code")
     parts = SimpleNamespace(eligible=rows.union(rows))
     assert {r.itemcode: r.approx_store_count for r in approx_store_counts(parts).collect()} == {i: i * 50.0 for i in range(1, 21)}
+    assert approx_coverage_profile(parts).first().max_stores == 1000.0
