@@ -26,10 +26,12 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 def daily_prices(prices: DataFrame) -> DataFrame:
     """One price for each store, product and date: the row received last, and of several such rows the lowest price.
 
-    Rows without a store, product or date, or without a price above 0, play no part.
+    Rows without a store, product or date, or without a price above 0, play no
+    part. The rows of a store and product meet in one task at once, so that
+    ``price_periods`` neither moves nor sorts them again.
     """
     latest = F.max(F.struct("received_at", (-F.col("itemprice")).alias("negative"))).alias("latest")
-    return _usable(prices).groupBy(*PAIR, "upload_date").agg(latest).select(
+    return _usable(prices).repartition(*PAIR).groupBy(*PAIR, "upload_date").agg(latest).select(
         *PAIR, "upload_date", (-F.col("latest.negative")).cast("decimal(12,2)").alias("itemprice")
     )
 
@@ -39,21 +41,25 @@ def price_periods(daily: DataFrame) -> DataFrame:
 
     Dates without a price neither end a period nor count in it. A store and
     product bring one row a date to their task, however often they were uploaded.
+    Only the first date of each period is kept; the next period's first date
+    tells where it ends.
     """
-    by_date = Window.partitionBy(*PAIR).orderBy("upload_date")
-    before = F.lag("itemprice").over(by_date)
-    starts = daily.withColumn("starts", F.when(F.col("itemprice") == before, 0).otherwise(1))
-    numbered = starts.withColumn("period", F.sum("starts").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    periods = numbered.groupBy(*PAIR, "period").agg(
-        F.first("itemprice").alias("itemprice"),
-        F.min("upload_date").alias("valid_from"),
-        F.max("upload_date").alias("last_seen"),
-        F.count("*").alias("date_count"),
-    )
-    in_order = Window.partitionBy(*PAIR).orderBy("period")
-    previous = F.lag("itemprice").over(in_order)
-    return periods.select(
-        *PAIR, "itemprice", "valid_from", "last_seen", "date_count",
-        ((F.col("itemprice") - previous).cast("double") / previous.cast("double") * 100).alias("change_pct"),
-        F.lead("period").over(in_order).isNull().alias("is_current"),
+    pair = Window.partitionBy(*PAIR)
+    by_date = pair.orderBy("upload_date")
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = daily.withColumns({
+        "place": F.row_number().over(by_date),
+        "price_before": F.lag("itemprice").over(by_date),
+        "date_before": F.lag("upload_date").over(by_date),
+        "last_date": F.last("upload_date").over(whole),
+        "dates": F.count("*").over(whole),
+    })
+    first = placed.where("price_before is null or itemprice != price_before")
+    next_place = F.lead("place").over(by_date)
+    return first.select(
+        *PAIR, "itemprice", F.col("upload_date").alias("valid_from"),
+        F.coalesce(F.lead("date_before").over(by_date), "last_date").alias("last_seen"),
+        (F.coalesce(next_place, F.col("dates") + 1) - F.col("place")).alias("date_count"),
+        ((F.col("itemprice") - F.col("price_before")).cast("double") / F.col("price_before").cast("double") * 100).alias("change_pct"),
+        next_place.isNull().alias("is_current"),
     )

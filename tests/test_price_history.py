@@ -5,8 +5,11 @@ from decimal import Decimal
 
 import pytest
 
+from pricescope.operators import history
 from pricescope.plans.price_history import price_periods
 from pricescope.sources import publish
+from pricescope.sources.tables import read_prices
+from tests.conftest import scale_dir
 
 SCHEMA = "store_code string, itemcode bigint, itemprice decimal(12,2), upload_date date, received_at timestamp"
 
@@ -66,3 +69,9 @@ def test_update_equals_a_full_rebuild(spark, scratch, second):
 def test_no_rows(spark, scratch):
     write(spark, scratch, [])
     assert periods(spark, scratch, f"{scratch}/out") == periods(spark, scratch, f"{scratch}/out") == []
+
+
+def test_periods_move_and_sort_the_prices_once(spark):
+    periods = history.price_periods(history.daily_prices(read_prices(spark, scale_dir("sf0.001"))))
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
