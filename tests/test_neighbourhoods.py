@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
@@ -93,3 +94,17 @@ def test_store_search(spark):
     assert found("nord MARKET") == found("market nord ") == "12"
     assert found("marketnord") == "" and found("5%") == "1" and found("%") == "1" and found("a_b") == "3" and found("a.b") == ""
     assert found("שלום") == "3" and found("  ") == found("") == "1234"
+
+
+def test_savings_do_not_move_the_products_of_every_pair(spark):
+    """Whatever is moved by product would hold each product of each two stores nearby."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        prices = spark.createDataFrame([("a", 1, Decimal("2.00")), ("b", 1, Decimal("1.50"))], "store_code string, itemcode long, itemprice decimal(12,2)")
+        stores = spark.createDataFrame([("a", 32.0, 34.8), ("b", 32.0, 34.81)], "store_code string, latitude double, longitude double")
+        plan = two_store_savings(prices, stores)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*itemcode", plan)
