@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricescope.operators import outliers, price_levels
 from pricescope.plans import price_index
@@ -71,6 +72,22 @@ def test_assortment_does_not_count(spark):
     assert levels["b"] / levels["a"] == pytest.approx(0.9, rel=1e-6)
 
 
+def test_pairs_stay_in_place_when_joined(spark):
+    """Only the other side of a join moves, also when it is too large to be sent to every task. All rows are made up."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    pairs = price_levels.PlacedPairs.of(spark.range(500).selectExpr("concat('s', id % 7) store_code", "id % 90 itemcode", "id / 9D log_price"))
+    try:
+        for copy, column in ((pairs.by_store, "store_code"), (pairs.by_item, "itemcode")):
+            other = spark.range(90).select(F.col("id").cast(copy.schema[column].dataType).alias(column))
+            plan = copy.join(other, column)._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("ENSURE_REQUIREMENTS") == 1, plan
+    finally:
+        pairs.release()
+        spark.conf.set(setting, before)
+
+
 def test_no_prices(spark):
     assert price_levels.like_for_like_index(spark.createDataFrame([], SCHEMA)).collect() == []
 
