@@ -19,6 +19,10 @@ def store_price_list(spark: SparkSession, tables_dir: str, upload_date: date | s
     return price_list_parts(spark, tables_dir, upload_date)[1]
 
 
+def _list_to_sort(spark: SparkSession, tables_dir: str, by: str) -> DataFrame:
+    return price_list_parts(spark, tables_dir, with_name_places=by == "name")[1]
+
+
 def search_items(spark: SparkSession, tables_dir: str, term: str = "milk") -> DataFrame:
     """Priced products whose name, manufacturer, brand or category contains ``term``."""
     return items.search_items(store_price_list(spark, tables_dir), term).select(
@@ -28,7 +32,7 @@ def search_items(spark: SparkSession, tables_dir: str, term: str = "milk") -> Da
 
 def sort_items(spark: SparkSession, tables_dir: str, by: str = "name", direction: str = "asc") -> DataFrame:
     """Each store's price list numbered by name, price or gap."""
-    return items.sort_items(store_price_list(spark, tables_dir), by, direction).select(
+    return items.sort_items(_list_to_sort(spark, tables_dir, by), by, direction).select(
         "store_code", "position", "itemcode", "price", "price_diff_pct"
     )
 
@@ -44,7 +48,7 @@ def price_report(
     spark: SparkSession, tables_dir: str, term: str = "", by: str = "name", direction: str = "asc"
 ) -> DataFrame:
     """The seven-column comparison table of every store, as display text."""
-    return items.price_report(store_price_list(spark, tables_dir), term, by, direction)
+    return items.price_report(_list_to_sort(spark, tables_dir, by), term, by, direction)
 
 
 def compare_stores(

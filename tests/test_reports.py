@@ -57,6 +57,21 @@ def test_sort_by_name_uses_unicode_collation_and_null_as_empty(spark):
     assert got == [2, 5, 3, 1, 4]
 
 
+def test_name_places_order_like_the_names(spark):
+    """Names that differ in code points only share a place, and one that reads as empty has none. All names are made up."""
+    names = ["beta", "Alpha", "alpha", "caf\u00e9", "cafe\u0301", "cafe", "חלב", "", "\u0001", None, "beta"]
+    places = {r["itemname"]: r["name_place"] for r in items.name_places(spark.createDataFrame([(n,) for n in names], "itemname string")).collect()}
+    assert places == {"alpha": 1, "Alpha": 2, "beta": 3, "cafe": 4, "caf\u00e9": 5, "cafe\u0301": 5, "חלב": 6}
+
+
+@pytest.mark.parametrize("direction", ["asc", "desc"])
+def test_sort_by_name_place_equals_sort_by_name(spark, direction):
+    cols = ["store_code", "position", "itemcode", "price"]
+    by_name = items.sort_items(price_lists.store_price_list(spark, scale_dir("odd")), "name", direction).select(*cols)
+    by_place = price_lists.sort_items(spark, scale_dir("odd"), "name", direction).select(*cols)
+    assert sorted(map(tuple, by_place.collect())) == sorted(map(tuple, by_name.collect()))
+
+
 def test_sort_ties_and_null_gap_example(spark):
     rows = [("s", 4, 1.0, 5.0), ("s", 1, 1.0, None), ("s", 3, 1.0, -5.0), ("s", 2, 1.0, 0.0)]
     df = spark.createDataFrame(rows, "store_code string, itemcode long, price double, price_diff_pct double").withColumn(
